@@ -51,16 +51,3 @@ def null_safe_join_condition(left, right, cols: list[str]) -> Column:
 def key_struct(cols: list[str] = KEY_COLS) -> Column:
     """One comparable value for a ten-key tuple, NULLs equal."""
     return F.struct(*[F.col(c) for c in cols])
-
-
-def two_decimals(value: Column) -> Column:
-    """Text with two decimals, rounded half to even on the double's exact binary value.
-
-    Casting a double to a wide decimal keeps its exact binary expansion
-    (0.125 stays 0.125, 2.675 becomes 2.67499999...), so ``bround`` then
-    rounds a true tie to even and everything else to nearest.
-    """
-    exact = value.cast("decimal(38,30)")
-    return F.when(value.isNull() | F.isnan(value), F.lit(None).cast("string")).otherwise(
-        F.format_number(F.bround(exact, 2), 2)
-    )

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from groupcast.functions.columns import all_not_null, null_safe_join_condition, renewal_rate
 from groupcast.operators.numbering import number_rows
+from groupcast.session import checkpoint_root
 from groupcast.settings import KEY_COLS, MONTH, RunSettings
 
 CASE = "BudgetCase"
@@ -88,6 +89,11 @@ class Panel:
     def spark(self) -> SparkSession:
         return self.records.sparkSession
 
+    @property
+    def series_partitions(self) -> int:
+        conf = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(conf, self.spark.sparkContext.defaultParallelism)
+
     @cached_property
     def params(self) -> DataFrame:
         return params_frame(self.spark, self.settings)
@@ -127,7 +133,7 @@ class Panel:
         per_case = per_case.withColumn("hist_cnt", F.sum(F.when(F.col("historial_period") == 1, F.lit(1))).over(by_key))
         # Earliest month per case: one row per case, broadcast back.
         starts = per_case.groupBy(CASE).agg(F.min(MONTH).alias("st_date"))
-        return per_case.join(F.broadcast(starts), CASE).select(
+        monthly = per_case.join(F.broadcast(starts), CASE).select(
             CASE,
             *KEY_COLS,
             MONTH,
@@ -137,6 +143,10 @@ class Panel:
             "st_date",
             "historial_period",
         )
+        # Every later stage reads this table; checkpointing it once keeps the
+        # feed from being scanned again and cuts the lineage to the raw lines.
+        checkpoint_root(self.spark)
+        return monthly.checkpoint(eager=True)
 
     # -- month axis -------------------------------------------------------
     @cached_property
@@ -211,7 +221,10 @@ class Panel:
         A series has at most one value per axis month, so the collected array
         is bounded by the calendar span, never by the number of feed lines.
         """
-        per_series = self.history.groupBy(CASE, "uID").agg(
+        # Hash-partition by series with an explicit count: the per-series
+        # stages that follow run Python model fits, which must not be
+        # coalesced into a few tasks just because the rows are small.
+        per_series = self.history.repartition(self.series_partitions, CASE, "uID").groupBy(CASE, "uID").agg(
             F.min("t").alias("first_t"),
             F.map_from_entries(F.collect_list(F.struct("t", "renewal_rate"))).alias("_rates"),
             F.max("hist_cnt").alias("hist_cnt"),

@@ -57,10 +57,14 @@ def _fit_udf(models: list[str]):
     schema = T.StructType([T.StructField(m, _FIT) for m in models])
 
     @F.pandas_udf(schema)
-    def fit_series(ys: pd.Series, valid: pd.Series, horizon: pd.Series) -> pd.DataFrame:
+    def fit_series(ys: pd.Series, valid: pd.Series, horizon: pd.Series, gate: pd.Series) -> pd.DataFrame:
         out = {m: [] for m in models}
         with np.errstate(all="ignore"):
-            for y, v, h in zip(ys, valid, horizon):
+            for y, v, h, g in zip(ys, valid, horizon, gate):
+                if not g:
+                    for m in models:
+                        out[m].append(None)
+                    continue
                 arr = np.asarray(y, dtype=float)
                 for m in models:
                     rmse, status, fc = fit_one(m, arr, int(v), int(h))
@@ -70,10 +74,14 @@ def _fit_udf(models: list[str]):
     return fit_series
 
 
-def fitted_fits(series: DataFrame, models: list[str] = FITTED_MODELS) -> DataFrame:
-    """Add ``fits``: an array of (model, rmse, status, fc) structs, in ``models`` order."""
+def fitted_fits(series: DataFrame, models: list[str] = FITTED_MODELS, gate=None) -> DataFrame:
+    """Add ``fits``: an array of (model, rmse, status, fc) structs in ``models`` order.
+
+    Rows where ``gate`` is false are not fitted and get NULL ``fits``.
+    """
     ship_package(series.sparkSession)
-    fitted = series.withColumn("_fit", _fit_udf(list(models))(F.col("ys"), F.col("valid_months"), F.col("horizon")))
+    gate = F.lit(True) if gate is None else gate
+    fitted = series.withColumn("_fit", _fit_udf(list(models))(F.col("ys"), F.col("valid_months"), F.col("horizon"), gate))
     fits = F.array(
         *[
             F.struct(
@@ -85,4 +93,4 @@ def fitted_fits(series: DataFrame, models: list[str] = FITTED_MODELS) -> DataFra
             for m in models
         ]
     )
-    return fitted.withColumn("fits", fits).drop("_fit")
+    return fitted.withColumn("fits", F.when(gate, fits)).drop("_fit")

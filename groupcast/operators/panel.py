@@ -249,7 +249,9 @@ class Panel:
     @cached_property
     def dense(self) -> DataFrame:
         """Long view of ``arrays``: one row per case, series and filled month."""
-        a = self.arrays.select(CASE, "uID", "first_t", "axis_start", "hist_cnt", "n", F.posexplode("ys").alias("_i", "renewal_rate"))
+        a = self.arrays.select(
+            CASE, "uID", "first_t", "axis_start", "hist_cnt", "n", "min_length", F.posexplode("ys").alias("_i", "renewal_rate")
+        )
         t = F.col("first_t") + F.col("_i")
         return a.select(
             CASE,
@@ -259,6 +261,7 @@ class Panel:
             "renewal_rate",
             "hist_cnt",
             F.col("n").alias("hist_cnt_v2"),
+            (F.col("n") >= F.col("min_length")).alias("gated"),
         )
 
     @cached_property

@@ -96,7 +96,18 @@ def publish_rows(points: DataFrame, panel: Panel, keep: list[str] | None = None)
     if inside [0, 1], else 0, and Renewal = rate x expiries, not rounded.
     """
     keep = keep or []
-    monthly = panel.monthly_numbered.select(CASE, "uID", MONTH, *KEY_COLS, F.col("tot_expiration_units").alias("expiries"))
+    # Only horizon months can match; pruning the monthly side before the join
+    # keeps the shuffle to roughly horizon / history of the monthly table.
+    bounds = panel.bounds.select(
+        CASE,
+        F.add_months("axis_start", F.col("act_max_t")).alias("_from"),
+        F.add_months("axis_start", F.col("act_max_t") + F.col("horizon") - 1).alias("_to"),
+    )
+    monthly = (
+        panel.monthly_numbered.join(F.broadcast(bounds), CASE)
+        .filter(F.col(MONTH).between(F.col("_from"), F.col("_to")))
+        .select(CASE, "uID", MONTH, *KEY_COLS, F.col("tot_expiration_units").alias("expiries"))
+    )
     joined = points.join(monthly, [CASE, "uID", MONTH])
     rate = valid_rate(F.col("prediction"))
     return joined.select(

@@ -17,11 +17,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from groupcast.operators.panel import CASE, Panel
-from groupcast.plans.renewal import PUBLISHED_COLS, forecast_rows, stage_counts
-from groupcast.operators.panel import eligible_records
+from groupcast.operators.panel import CASE, Panel, eligible_records
+from groupcast.operators.selection import publish_rows
+from groupcast.plans.renewal import (
+    PUBLISHED_COLS,
+    fitted_table,
+    forecast_points,
+    forecast_rows,
+    ranking_table,
+    stage_counts,
+    standin_table,
+)
+from groupcast.session import scratch_path
 from groupcast.settings import RunSettings
-from groupcast.sources.sinks import append_rows, delete_path, partition_dir, path_exists, read_partitioned
+from groupcast.sources.sinks import append_rows, delete_path, partition_dir, path_exists, read_partitioned, replace_partition
 from groupcast.sources.tables import SCHEMAS, read_table
 
 PUBLISHED_SCHEMA = SCHEMAS["budget_output"]
@@ -133,3 +142,50 @@ def resume_runs(records: DataFrame, runs: DataFrame, table: str, run_log: str, r
         rows = forecast_rows(panel, fitted).select(*PUBLISHED_COLS)
         publish_cases(rows, table, [s.budget_case for _, s in requests], on_case_done=mark_done)
     return read_published(spark, table)
+
+
+# -- one forecast run with its side tables -------------------------------------------
+def run_forecast(
+    records: DataFrame,
+    settings: RunSettings,
+    published_table: str,
+    scores_table: str,
+    audit_table: str,
+    fitted: bool = True,
+) -> DataFrame:
+    """Forecast one budget case and write its results, each replacing only this case.
+
+    * ``scores_table``: every competing model's holdout RMSE, rank and fit
+      status per series;
+    * ``published_table``: champion plus fallback rows, written once;
+    * ``audit_table``: row and series counts of every stage.
+
+    The fitted series are checkpointed once, so the model fits run a single
+    time for all three outputs.  Returns this case's published rows.
+    """
+    spark = records.sparkSession
+    panel = Panel(records, [settings])
+    fits = (fitted_table(panel) if fitted else standin_table(panel)).checkpoint(eager=True)
+    case = settings.budget_case
+    replace_partition(ranking_table(fits), scores_table, CASE, case)
+    rows = publish_rows(forecast_points(fits), panel).select(*PUBLISHED_COLS)
+    publish_cases(rows, published_table, [case])
+    published = read_published(spark, published_table).filter(F.col(CASE) == case)
+    audit = stage_counts(panel, published, eligible_records(records, settings))
+    replace_partition(audit, audit_table, CASE, case)
+    return published
+
+
+def _run_tables(spark: SparkSession, name: str) -> tuple[str, str, str]:
+    root = scratch_path(spark, name)
+    return root + "/published", root + "/scores", root + "/audit"
+
+
+def publish_renewal_forecast(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
+    """The budget-case forecast with fitted forecasters, written with its scores and stage audit."""
+    return run_forecast(read_table(spark, folder, "renewal_records"), settings or RunSettings(), *_run_tables(spark, "renewal-run"), fitted=True)
+
+
+def publish_renewal_forecast_standins(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
+    """The budget-case forecast with stand-in forecasters, written with its scores and stage audit."""
+    return run_forecast(read_table(spark, folder, "renewal_records"), settings or RunSettings(), *_run_tables(spark, "standin-run"), fitted=False)

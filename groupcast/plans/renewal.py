@@ -67,14 +67,12 @@ def renewal_history(spark: SparkSession, folder: str, settings: RunSettings | No
 
 def dense_series(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
     """Gap-free rate series from each series' first observed month to the last history month."""
-    return panel_for(spark, folder, settings).dense.drop(CASE)
+    return panel_for(spark, folder, settings).dense.drop(CASE, "gated")
 
 
 def modelled_series(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
     """Dense series that pass the filled-length gate."""
-    p = panel_for(spark, folder, settings)
-    gate = p.dense.join(p.modelled.select(CASE, "uID"), [CASE, "uID"], "left_semi")
-    return gate.select("uID", "t", "ds", "renewal_rate")
+    return panel_for(spark, folder, settings).dense.filter("gated").select("uID", "t", "ds", "renewal_rate")
 
 
 def arima_input(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
@@ -110,14 +108,18 @@ def trailing_mean_forecast(spark: SparkSession, folder: str, settings: RunSettin
 
 
 # -- competing forecasters -----------------------------------------------
+def _gated() -> F.Column:
+    return F.col("n") >= F.col("min_length")
+
+
 def standin_table(p: Panel) -> DataFrame:
-    """Gated series rows with the stand-ins' fit structs in ``fits``."""
-    return p.modelled.withColumn("fits", standin_fits(F.col("ys"), F.col("valid_months"), F.col("horizon")))
+    """Every series row; gated ones carry the stand-ins' fit structs in ``fits``, others NULL."""
+    return p.arrays.withColumn("fits", F.when(_gated(), standin_fits(F.col("ys"), F.col("valid_months"), F.col("horizon"))))
 
 
 def fitted_table(p: Panel, models: list[str] = FITTED_MODELS) -> DataFrame:
-    """Gated series rows with the fitted forecasters' structs in ``fits``, one Python pass per series."""
-    return fitted_fits(p.modelled, models)
+    """Every series row; gated ones carry the fitted forecasters' structs, one Python pass per series."""
+    return fitted_fits(p.arrays, models, _gated())
 
 
 def long_fits(fits: DataFrame, model_col: str = "model", step_col: str = "t") -> DataFrame:
@@ -150,7 +152,8 @@ def standin_forecasts(spark: SparkSession, folder: str, settings: RunSettings |
     return long_fits(standin_table(panel_for(spark, folder, settings)), "model", "step").drop(CASE)
 
 
-def _ranking(fits: DataFrame) -> DataFrame:
+def ranking_table(fits: DataFrame) -> DataFrame:
+    """One row per series and competing model: RMSE, rank (1 = champion) and fit status."""
     ranked = fits.select(CASE, "uID", F.explode(with_ranks(F.col("fits"))).alias("f"))
     return ranked.select(
         CASE,
@@ -164,17 +167,17 @@ def _ranking(fits: DataFrame) -> DataFrame:
 
 def holdout_rmse(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
     """Holdout RMSE of every stand-in forecaster per gated series."""
-    return _ranking(standin_table(panel_for(spark, folder, settings))).select("uID", "ModelName", "RMSE")
+    return ranking_table(standin_table(panel_for(spark, folder, settings))).select("uID", "ModelName", "RMSE")
 
 
 def model_ranking(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
     """Stand-in forecasters ranked per series by rounded holdout RMSE, ties by name."""
-    return _ranking(standin_table(panel_for(spark, folder, settings))).select("uID", "ModelName", "RMSE", "model_rnk")
+    return ranking_table(standin_table(panel_for(spark, folder, settings))).select("uID", "ModelName", "RMSE", "model_rnk")
 
 
 def champion_counts(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
     """Number of series each stand-in wins, largest first."""
-    ranking = _ranking(standin_table(panel_for(spark, folder, settings)))
+    ranking = ranking_table(standin_table(panel_for(spark, folder, settings)))
     return (
         ranking.filter(F.col("model_rnk") == 1)
         .groupBy(F.col("ModelName").alias("modelname"))
@@ -183,9 +186,13 @@ def champion_counts(spark: SparkSession, folder: str, settings: RunSettings | No
     )
 
 
-def _forecast_points(fits: DataFrame, p: Panel) -> DataFrame:
-    """Champion points where a series has a finite score, trailing-mean points otherwise."""
-    all_series = p.arrays.join(fits.select(CASE, "uID", "fits"), [CASE, "uID"], "left")
+def forecast_points(series_fits: DataFrame) -> DataFrame:
+    """Champion points where a series has a finite score, trailing-mean points otherwise.
+
+    ``series_fits`` holds every series row of the panel with its ``fits``
+    (NULL for series below the gate), so the choice is row-local.
+    """
+    all_series = series_fits
     best = champion(F.col("fits"))
     fallback = F.array_repeat(trailing_mean(F.col("ys"), F.col("lookback")), F.col("horizon"))
     rates = F.when(best.isNotNull(), best["fc"]).otherwise(fallback)
@@ -195,21 +202,21 @@ def _forecast_points(fits: DataFrame, p: Panel) -> DataFrame:
 def champion_forecast(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
     """Published units of each series' winning stand-in over the horizon."""
     p = panel_for(spark, folder, settings)
-    rows = publish_rows(_forecast_points(standin_table(p), p), p, keep=["ModelName"])
+    rows = publish_rows(forecast_points(standin_table(p)), p, keep=["ModelName"])
     return rows.filter(F.col("ModelName").isNotNull()).select(*PUBLISHED_COLS[:12], "ModelName", *PUBLISHED_COLS[12:])
 
 
 def fallback_forecast(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
     """Trailing-mean rows for series with filled history but no champion."""
     p = panel_for(spark, folder, settings)
-    rows = publish_rows(_forecast_points(standin_table(p), p), p, keep=["ModelName"])
+    rows = publish_rows(forecast_points(standin_table(p)), p, keep=["ModelName"])
     return rows.filter(F.col("ModelName").isNull()).select(*PUBLISHED_COLS)
 
 
 def forecast_rows(p: Panel, fitted: bool) -> DataFrame:
     """Champion plus fallback rows for every case of the panel, ``ModelName`` kept."""
     fits = fitted_table(p) if fitted else standin_table(p)
-    return publish_rows(_forecast_points(fits, p), p, keep=["ModelName"])
+    return publish_rows(forecast_points(fits), p, keep=["ModelName"])
 
 
 def renewal_forecast_standins(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
@@ -217,6 +224,11 @@ def renewal_forecast_standins(spark: SparkSession, folder: str, settings: RunSet
     return forecast_rows(panel_for(spark, folder, settings), fitted=False).select(*PUBLISHED_COLS)
 
 
+def forecast_fit_status(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
+    """Per gated series and fitted forecaster: holdout RMSE, rank and 'ok' or the failure reason."""
+    return ranking_table(fitted_table(panel_for(spark, folder, settings))).drop(CASE)
+
+
 def renewal_forecast(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
     """The budget-case forecast with ARIMA, additive and Theta forecasters competing per series."""
     return forecast_rows(panel_for(spark, folder, settings), fitted=True).select(*PUBLISHED_COLS)
@@ -292,7 +304,7 @@ def stage_counts(p: Panel, published: DataFrame, eligible: DataFrame) -> DataFra
         .unionByName(count("series", p.series, F.col("uID")))
         .unionByName(count("history", p.history, F.col("uID")))
         .unionByName(count("dense", p.dense, F.col("uID")))
-        .unionByName(count("modelled", p.dense.join(p.modelled.select(CASE, "uID"), [CASE, "uID"], "left_semi"), F.col("uID")))
+        .unionByName(count("modelled", p.dense.filter("gated"), F.col("uID")))
         .unionByName(count("published", published, F.col("uID")))
     )
 

@@ -1,0 +1,251 @@
+"""Training the boosted-tree classifier when one data partition exceeds a task.
+
+The same model as ``groupcast.operators.boosting`` (same split rule, leaf
+weights, missing-value directions and artefact format), grown level by level
+over a distributed table:
+
+1. per partition, feature ranges come from a Spark aggregate and bin edges
+   from ``percentile_approx`` of the scaled values (bounded: at most
+   ``max_bins`` edges per feature and partition);
+2. every row is binned once and the binned table is checkpointed;
+3. for each tree level, every task routes its rows through the trees grown
+   so far (recomputing margins from the trees, so no per-round rewrite of
+   the data is needed), sums gradient and hessian per (partition, node,
+   feature, bin), and Spark adds these partial histograms up; only the
+   histogram - bounded by partitions x nodes x features x bins, never by the
+   data - reaches the driver, which picks the splits.
+
+This costs one pass over the binned table per tree level, the price of
+exact gradient statistics over a partition no single task can hold.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from groupcast.operators.boosting import MODEL_FEATURES, BoostParams, Ensemble, _best_split
+from groupcast.session import checkpoint_root, ship_package
+
+LABEL = "HasDiabetes"
+
+
+class _TreeState:
+    """Trees of one partition as growing flat arrays, with split bins for routing binned rows."""
+
+    def __init__(self, base_margin: float):
+        self.base_margin = base_margin
+        self.feature: list[int] = []
+        self.cut: list[int] = []
+        self.threshold: list[float] = []
+        self.default_left: list[bool] = []
+        self.left: list[int] = []
+        self.right: list[int] = []
+        self.value: list[float] = []
+        self.roots: list[int] = []
+        self.level: list[int] = []
+
+    def new_node(self) -> int:
+        for name, default in (("feature", -1), ("cut", 0), ("threshold", 0.0), ("default_left", True), ("left", -1), ("right", -1), ("value", 0.0)):
+            getattr(self, name).append(default)
+        return len(self.feature) - 1
+
+    def snapshot(self) -> dict:
+        return {
+            "base": self.base_margin,
+            "feature": np.array(self.feature, dtype=np.int64),
+            "cut": np.array(self.cut, dtype=np.int64),
+            "dl": np.array(self.default_left, dtype=bool),
+            "left": np.array(self.left, dtype=np.int64),
+            "right": np.array(self.right, dtype=np.int64),
+            "value": np.array(self.value, dtype=float),
+            "finished": np.array(self.roots[:-1], dtype=np.int64),
+            "current": self.roots[-1],
+            "level": np.array(self.level, dtype=np.int64),
+        }
+
+
+def _route(state: dict, bins: np.ndarray, root: int, missing_bin: int) -> np.ndarray:
+    """Node reached by each binned row when descending from ``root`` as far as the tree goes."""
+    n = bins.shape[0]
+    node = np.full(n, root, dtype=np.int64)
+    rows = np.arange(n)
+    while True:
+        feat = state["feature"][node]
+        inner = (feat >= 0) & (state["left"][node] >= 0)
+        if not inner.any():
+            return node
+        b = bins[rows, np.where(inner, feat, 0)]
+        go_left = np.where(b == missing_bin, state["dl"][node], b <= state["cut"][node])
+        node = np.where(inner, np.where(go_left, state["left"][node], state["right"][node]), node)
+
+
+def _histogram_job(binned: DataFrame, states: dict, n_features: int, missing_bin: int) -> pd.DataFrame:
+    schema = "pid string, node long, feature int, bin int, g double, h double"
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for pid, part in batch.groupby("pid", sort=False):
+                state = states.get(pid)
+                if state is None or len(state["level"]) == 0:
+                    continue
+                bins = np.stack(part["bins"].to_numpy()).astype(np.int64)
+                y = part[LABEL].to_numpy(dtype=float)
+                margin = np.full(len(part), state["base"])
+                for root in state["finished"]:
+                    margin += state["value"][_route(state, bins, root, missing_bin)]
+                prob = 1.0 / (1.0 + np.exp(-margin))
+                g = prob - y
+                h = np.maximum(prob * (1.0 - prob), 1e-16)
+                node = _route(state, bins, state["current"], missing_bin)
+                lookup = np.full(len(state["feature"]), -1, dtype=np.int64)
+                lookup[state["level"]] = np.arange(len(state["level"]))
+                local = lookup[node]
+                keep = local >= 0
+                if not keep.any():
+                    continue
+                B = missing_bin + 1
+                k = len(state["level"])
+                idx = (local[keep, None] * (n_features * B) + np.arange(n_features)[None, :] * B + bins[keep]).ravel()
+                G = np.bincount(idx, weights=np.repeat(g[keep], n_features), minlength=k * n_features * B)
+                H = np.bincount(idx, weights=np.repeat(h[keep], n_features), minlength=k * n_features * B)
+                nz = np.nonzero(H)[0]
+                yield pd.DataFrame(
+                    {
+                        "pid": pid,
+                        "node": state["level"][nz // (n_features * B)],
+                        "feature": ((nz // B) % n_features).astype(np.int32),
+                        "bin": (nz % B).astype(np.int32),
+                        "g": G[nz],
+                        "h": H[nz],
+                    }
+                )
+
+    hist = binned.mapInPandas(partial, schema).groupBy("pid", "node", "feature", "bin").agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
+    return hist.toPandas()
+
+
+def train_distributed(
+    rows: DataFrame, version: str, params: BoostParams = BoostParams(), partition_col: str = "partition_id"
+) -> DataFrame:
+    """Registry rows of one boosted-tree model per partition, trained over the distributed table."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    checkpoint_root(spark)
+    data = rows.select(F.col(partition_col).cast("string").alias("pid"), *[F.col(f).cast("double") for f in MODEL_FEATURES], F.col(LABEL).cast("double"))
+    stats = data.groupBy("pid").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(LABEL).alias("p"),
+        *[F.min(f).alias(f"lo_{f}") for f in MODEL_FEATURES],
+        *[F.max(f).alias(f"hi_{f}") for f in MODEL_FEATURES],
+    ).collect()
+    ranges = {r["pid"]: (np.array([r[f"lo_{f}"] if r[f"lo_{f}"] is not None else np.nan for f in MODEL_FEATURES], dtype=float),
+                         np.array([r[f"hi_{f}"] if r[f"hi_{f}"] is not None else np.nan for f in MODEL_FEATURES], dtype=float))
+              for r in stats}
+    counts = {r["pid"]: (r["n"], r["p"]) for r in stats}
+    # Bin edges per partition and feature from approximate quantiles of the scaled values.
+    qs = [float(q) for q in np.linspace(0, 1, params.max_bins + 1)[1:-1]]
+    scaled_cols = []
+    for i, f in enumerate(MODEL_FEATURES):
+        lo = F.col(f"lo_{f}")
+        span = F.when(F.col(f"hi_{f}") > lo, F.col(f"hi_{f}") - lo).otherwise(F.lit(1.0))
+        scaled_cols.append(((F.col(f) - lo) / span).alias(f))
+    bounds = spark.createDataFrame(
+        [(pid, *[float(v) for v in lo], *[float(v) for v in hi]) for pid, (lo, hi) in ranges.items()],
+        "pid string, " + ", ".join(f"lo_{f} double" for f in MODEL_FEATURES) + ", " + ", ".join(f"hi_{f} double" for f in MODEL_FEATURES),
+    )
+    # One row per partition: bounded by the partition count.
+    scaled = data.join(F.broadcast(bounds), "pid").select("pid", *scaled_cols, LABEL)
+    quantiles = scaled.groupBy("pid").agg(*[F.percentile_approx(f, qs, 10000).alias(f) for f in MODEL_FEATURES]).collect()
+    edges = {}
+    for r in quantiles:
+        per_feature = []
+        for f in MODEL_FEATURES:
+            values = np.unique(np.array([v for v in (r[f] or []) if v is not None], dtype=float))
+            per_feature.append(values[1:] if len(values) > 1 else np.empty(0))
+        edges[r["pid"]] = per_feature
+    n_bins = max(1, max(len(e) + 1 for per in edges.values() for e in per))
+    missing_bin = n_bins
+    edge_lists = {pid: [e.tolist() for e in per] for pid, per in edges.items()}
+
+    def to_bins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = np.empty((len(batch), len(MODEL_FEATURES)), dtype=np.int16)
+            pids = batch["pid"].to_numpy()
+            for pid in pd.unique(pids):
+                sel = pids == pid
+                for j, f in enumerate(MODEL_FEATURES):
+                    x = batch.loc[sel, f].to_numpy(dtype=float)
+                    b = np.searchsorted(np.array(edge_lists[pid][j]), x, side="right")
+                    b[np.isnan(x)] = missing_bin
+                    out[sel, j] = b
+            yield pd.DataFrame({"pid": pids, "bins": list(out), LABEL: batch[LABEL].to_numpy()})
+
+    binned = scaled.mapInPandas(to_bins, f"pid string, bins array<smallint>, {LABEL} double").checkpoint(eager=True)
+
+    trees = {}
+    for pid, (n, p) in counts.items():
+        p0 = float(np.clip(p if p is not None else 0.5, 1e-6, 1 - 1e-6))
+        trees[pid] = _TreeState(float(np.log(p0 / (1 - p0))))
+    lam, mcw = params.reg_lambda, params.min_child_weight
+    d = len(MODEL_FEATURES)
+    B = missing_bin + 1
+    for _ in range(params.rounds):
+        for state in trees.values():
+            root = state.new_node()
+            state.roots.append(root)
+            state.level = [root]
+        for depth in range(params.max_depth + 1):
+            snapshot = {pid: s.snapshot() for pid, s in trees.items() if s.level}
+            if not snapshot:
+                break
+            hist = _histogram_job(binned, snapshot, d, missing_bin)
+            for pid, state in trees.items():
+                if not state.level:
+                    continue
+                part = hist[hist["pid"] == pid]
+                next_level = []
+                for node in state.level:
+                    rows_n = part[part["node"] == node]
+                    G = np.zeros((d, B))
+                    H = np.zeros((d, B))
+                    G[rows_n["feature"].to_numpy(), rows_n["bin"].to_numpy()] = rows_n["g"].to_numpy()
+                    H[rows_n["feature"].to_numpy(), rows_n["bin"].to_numpy()] = rows_n["h"].to_numpy()
+                    Gt, Ht = G[0].sum(), H[0].sum()
+                    best = None
+                    if depth < params.max_depth and Ht >= 2 * mcw:
+                        best = _best_split(G, H, Gt, Ht, n_bins, edges[pid], lam, mcw)
+                    if best is None:
+                        state.value[node] = params.eta * (-Gt / (Ht + lam))
+                        continue
+                    j, b, miss_left = best
+                    state.feature[node], state.cut[node] = j, b
+                    state.threshold[node] = float(edges[pid][j][b])
+                    state.default_left[node] = miss_left
+                    state.left[node], state.right[node] = state.new_node(), state.new_node()
+                    next_level += [state.left[node], state.right[node]]
+                state.level = next_level
+    hyper = json.dumps({"eta": params.eta, "max_depth": params.max_depth})
+    out = []
+    for pid, state in trees.items():
+        lo, hi = ranges[pid]
+        model = Ensemble(lo, hi, state.base_margin, state.feature, state.threshold, state.left, state.right, state.default_left, state.value, state.roots)
+        n = int(counts[pid][0])
+        meta = '{"num_rows": %d, "hyper_parameters": %s}' % (n, hyper)
+        out.append((pid, version, n, meta, model.to_bytes()))
+    schema = T.StructType(
+        [
+            T.StructField(partition_col, T.StringType()),
+            T.StructField("model_version", T.StringType()),
+            T.StructField("num_rows", T.LongType()),
+            T.StructField("partition_metadata", T.StringType()),
+            T.StructField("model_artefact", T.BinaryType()),
+        ]
+    )
+    return spark.createDataFrame(out, schema)

@@ -38,7 +38,7 @@ REGISTRY_SCHEMA = T.StructType(
     ]
 )
 
-# Largest training group fitted in one task, and largest registry broadcast to scorers.
+# Largest training group fitted inside one task, and largest registry broadcast to scorers.
 MAX_GROUP_ROWS = 5_000_000
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
@@ -102,13 +102,10 @@ def scale_features(rows: DataFrame, wide: DataFrame, partition_col: str = PARTIT
 
 
 # -- training -------------------------------------------------------------
-def _check_group_sizes(rows: DataFrame, partition_col: str, limit: int) -> None:
-    largest = rows.groupBy(partition_col).count().agg(F.max("count")).first()[0]
-    if largest is not None and largest > limit:
-        raise ValueError(
-            f"a data partition holds {largest} training rows, more than one task fits ({limit}); "
-            "raise the partition count so each partition's model trains within one task"
-        )
+def _oversized(rows: DataFrame, partition_col: str, limit: int) -> list[str]:
+    """Partitions with more training rows than one task may hold (one count per partition)."""
+    sizes = rows.groupBy(F.col(partition_col).cast("string").alias("p")).count().filter(F.col("count") > limit)
+    return [r["p"] for r in sizes.collect()]
 
 
 def metadata_json(num_rows: Column, inner_name: str, inner: Column) -> Column:
@@ -127,9 +124,20 @@ def train_models(
 
     ``train_rows`` carry the partition column, the eight model features
     (raw; each model scales with its own partition's ranges) and the label.
+    A partition of up to ``max_group_rows`` rows is fitted inside one task;
+    larger partitions are trained over the distributed table instead
+    (``groupcast.operators.boosting_distributed``), with the same model.
     """
     ship_package(train_rows.sparkSession)
-    _check_group_sizes(train_rows, partition_col, max_group_rows)
+    oversized = _oversized(train_rows, partition_col, max_group_rows)
+    if oversized:
+        from groupcast.operators.boosting_distributed import train_distributed
+
+        in_task = train_rows.filter(~F.col(partition_col).cast("string").isin(oversized))
+        spread = train_rows.filter(F.col(partition_col).cast("string").isin(oversized))
+        return train_models(in_task, version, params, partition_col, max_group_rows).unionByName(
+            train_distributed(spread, version, params, partition_col)
+        )
     hyper = {"eta": params.eta, "max_depth": params.max_depth}
 
     def fit_partition(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -1,0 +1,39 @@
+"""A partition too large for one task is trained over the distributed table with the same model."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from groupcast.operators import micromodels as mm
+from groupcast.operators.boosting import BoostParams
+from groupcast.plans import patients
+from tests.conftest import data_dir
+
+
+def test_distributed_path_agrees_with_in_task_path(spark):
+    folder = data_dir("sf0.01")
+    train = patients.train_rows(spark, folder).cache()
+    params = BoostParams(rounds=4, max_depth=3)
+    in_task = mm.train_models(train, "a", params)
+    spread = mm.train_models(train, "b", params, max_group_rows=10)
+    assert sorted(r["partition_id"] for r in spread.collect()) == ["0", "1"]
+    assert {r["partition_id"]: r["num_rows"] for r in spread.collect()} == {r["partition_id"]: r["num_rows"] for r in in_task.collect()}
+    holdout = patients.holdout_rows(spark, folder)
+    a = {r["PatientId"]: r["prediction"] for r in mm.score_rows(holdout, in_task).collect()}
+    b = mm.score_rows(holdout, spread).collect()
+    agree = np.mean([a[r["PatientId"]] == r["prediction"] for r in b])
+    assert agree > 0.9
+    labels = np.array([r["HasDiabetes"] for r in b])
+    preds = np.array([r["prediction"] for r in b])
+    assert (preds == labels).mean() > max(labels.mean(), 1 - labels.mean())
+
+
+def test_mixed_sizes_use_both_paths(spark):
+    folder = data_dir("sf0.001")
+    train = patients.train_rows(spark, folder)
+    sizes = {r[0]: r[1] for r in train.groupBy("partition_id").count().collect()}
+    limit = min(sizes.values())
+    models = mm.train_models(train, "m", BoostParams(rounds=2, max_depth=2), max_group_rows=limit)
+    assert models.select("partition_id").distinct().count() == 2
+    assert models.filter(F.length("model_artefact") > 0).count() == 2

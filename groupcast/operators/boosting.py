@@ -135,7 +135,7 @@ def fit(X_raw: np.ndarray, y: np.ndarray, lo: np.ndarray, hi: np.ndarray, params
     missing_bin = n_bins
     B = n_bins + 1
     bins = _binned(X, edges, missing_bin)
-    offsets = (np.arange(d) * B)[None, :]
+    edge_lens = np.array([len(e) for e in edges])
     lam, mcw = params.reg_lambda, params.min_child_weight
 
     p0 = float(np.clip(y.mean(), 1e-6, 1 - 1e-6)) if n else 0.5
@@ -160,38 +160,38 @@ def fit(X_raw: np.ndarray, y: np.ndarray, lo: np.ndarray, hi: np.ndarray, params
         level_nodes = [roots[-1]]
         pos = np.arange(n)  # rows still inside the tree
         local = np.zeros(n, dtype=np.int64)  # their node, as an index into level_nodes
+        G, H = _histograms(bins, g, h, pos, local, 1, d, B)
         for depth in range(params.max_depth + 1):
             k = len(level_nodes)
-            idx = (local[:, None] * (d * B) + offsets + bins[pos]).ravel()
-            G = np.bincount(idx, weights=np.repeat(g[pos], d), minlength=k * d * B).reshape(k, d, B)
-            H = np.bincount(idx, weights=np.repeat(h[pos], d), minlength=k * d * B).reshape(k, d, B)
             Gt = G[:, 0, :].sum(axis=1)
             Ht = H[:, 0, :].sum(axis=1)
-            split_feat = np.full(k, -1, dtype=np.int64)
-            split_bin = np.zeros(k, dtype=np.int64)
-            split_dl = np.ones(k, dtype=bool)
+            if depth < params.max_depth:
+                feat_k, bin_k, left_k, ok_k = _best_splits(G, H, n_bins, edge_lens, lam, mcw)
+                ok_k &= Ht >= 2 * mcw
+            else:
+                ok_k = np.zeros(k, dtype=bool)
+            split_feat = np.where(ok_k, feat_k if depth < params.max_depth else 0, -1)
+            split_bin = bin_k if depth < params.max_depth else np.zeros(k, dtype=np.int64)
+            split_dl = left_k if depth < params.max_depth else np.ones(k, dtype=bool)
             child_base = np.zeros(k, dtype=np.int64)
             next_nodes: list[int] = []
+            leaf_values = np.zeros(k)
             for i, node in enumerate(level_nodes):
-                best = None
-                if depth < params.max_depth and Ht[i] >= 2 * mcw:
-                    best = _best_split(G[i], H[i], Gt[i], Ht[i], n_bins, edges, lam, mcw)
-                if best is None:
-                    value[node] = params.eta * (-Gt[i] / (Ht[i] + lam))
+                if not ok_k[i]:
+                    leaf_values[i] = params.eta * (-Gt[i] / (Ht[i] + lam))
+                    value[node] = leaf_values[i]
                     continue
-                j, b, miss_left = best
+                j, b = int(split_feat[i]), int(split_bin[i])
                 feature[node] = j
                 threshold[node] = float(edges[j][b])
-                default_left[node] = miss_left
+                default_left[node] = bool(split_dl[i])
                 left[node], right[node] = new_node(), new_node()
-                split_feat[i], split_bin[i], split_dl[i] = j, b, miss_left
                 child_base[i] = len(next_nodes)
                 next_nodes += [left[node], right[node]]
             is_split = split_feat[local] >= 0
             done = ~is_split
             if done.any():
-                finished_nodes = np.asarray(level_nodes)[local[done]]
-                margin[pos[done]] += np.asarray(value)[finished_nodes]
+                margin[pos[done]] += leaf_values[local[done]]
             if not next_nodes:
                 break
             pos, loc = pos[is_split], local[is_split]
@@ -199,27 +199,77 @@ def fit(X_raw: np.ndarray, y: np.ndarray, lo: np.ndarray, hi: np.ndarray, params
             go_left = np.where(rb == missing_bin, split_dl[loc], rb <= split_bin[loc])
             local = child_base[loc] + np.where(go_left, 0, 1)
             level_nodes = next_nodes
+            if depth + 1 == params.max_depth:
+                # The last level only needs node totals for its leaf weights.
+                kk = len(next_nodes)
+                G = np.zeros((kk, d, B))
+                H = np.zeros((kk, d, B))
+                G[:, 0, 0] = np.bincount(local, weights=g[pos], minlength=kk)
+                H[:, 0, 0] = np.bincount(local, weights=h[pos], minlength=kk)
+            else:
+                G, H = _children_histograms(G, H, split_feat >= 0, bins, g, h, pos, local, d, B)
     return Ensemble(lo, hi, base_margin, feature, threshold, left, right, default_left, value, roots)
 
 
-def _best_split(G, H, Gt, Ht, n_bins, edges, lam, mcw):
-    """Best (feature, bin, missing-goes-left) split of one node, or None without positive gain."""
-    GL = np.cumsum(G[:, :n_bins], axis=1)[:, :-1]
-    HL = np.cumsum(H[:, :n_bins], axis=1)[:, :-1]
-    if GL.shape[1] == 0:
-        return None
-    Gm = G[:, n_bins][:, None]
-    Hm = H[:, n_bins][:, None]
-    valid_bin = np.arange(GL.shape[1])[None, :] < np.array([len(e) for e in edges])[:, None]
+def _histograms(bins, g, h, pos, local, k, d, B):
+    """Gradient and hessian sums per (node, feature, bin) of the rows ``pos``."""
+    idx = (local[:, None] * (d * B) + (np.arange(d) * B)[None, :] + bins[pos]).ravel()
+    G = np.bincount(idx, weights=np.repeat(g[pos], d), minlength=k * d * B).reshape(k, d, B)
+    H = np.bincount(idx, weights=np.repeat(h[pos], d), minlength=k * d * B).reshape(k, d, B)
+    return G, H
+
+
+def _children_histograms(G, H, was_split, bins, g, h, pos, local, d, B):
+    """Histograms of the next level: build the smaller child of each split, subtract for the other."""
+    parents_G, parents_H = G[was_split], H[was_split]
+    pairs = len(parents_G)
+    counts = np.bincount(local, minlength=2 * pairs).reshape(pairs, 2)
+    small_is_right = counts[:, 1] < counts[:, 0]
+    small_child = 2 * np.arange(pairs) + small_is_right
+    sel = np.isin(local, small_child)
+    pair_of_row = local[sel] // 2
+    Gs, Hs = _histograms(bins, g, h, pos[sel], pair_of_row, pairs, d, B)
+    G_next = np.empty((2 * pairs, d, B))
+    H_next = np.empty((2 * pairs, d, B))
+    G_next[small_child], H_next[small_child] = Gs, Hs
+    G_next[small_child ^ 1], H_next[small_child ^ 1] = parents_G - Gs, parents_H - Hs
+    return G_next, H_next
+
+
+def _best_splits(G, H, n_bins, edge_lens, lam, mcw):
+    """Best split of every node of a level at once.
+
+    Returns per node: feature, bin (go left when bin <= it), whether missing
+    values go left, and whether any split has positive gain.  Ties prefer
+    missing-left, then the lower feature, then the lower bin.
+    """
+    k, d, _ = G.shape
+    if n_bins < 2:
+        zeros = np.zeros(k, dtype=np.int64)
+        return zeros, zeros, np.ones(k, dtype=bool), np.zeros(k, dtype=bool)
+    Gt = G[:, 0, :].sum(axis=1)[:, None, None]
+    Ht = H[:, 0, :].sum(axis=1)[:, None, None]
+    GL = np.cumsum(G[:, :, :n_bins], axis=2)[:, :, :-1]
+    HL = np.cumsum(H[:, :, :n_bins], axis=2)[:, :, :-1]
+    Gm = G[:, :, n_bins][:, :, None]
+    Hm = H[:, :, n_bins][:, :, None]
+    valid = np.arange(n_bins - 1)[None, None, :] < edge_lens[None, :, None]
     parent = Gt**2 / (Ht + lam)
-    best, best_gain = None, 1e-12
-    for miss_left in (True, False):
-        gl = GL + Gm if miss_left else GL
-        hl = HL + Hm if miss_left else HL
+    gains = []
+    for gl, hl in ((GL + Gm, HL + Hm), (GL, HL)):
         gr, hr = Gt - gl, Ht - hl
-        ok = valid_bin & (hl >= mcw) & (hr >= mcw)
-        gain = np.where(ok, gl**2 / (hl + lam) + gr**2 / (hr + lam) - parent, -np.inf)
-        j, b = np.unravel_index(int(np.argmax(gain)), gain.shape)
-        if gain[j, b] > best_gain:
-            best, best_gain = (int(j), int(b), miss_left), float(gain[j, b])
-    return best
+        ok = valid & (hl >= mcw) & (hr >= mcw)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            gains.append(np.where(ok, gl**2 / (hl + lam) + gr**2 / (hr + lam) - parent, -np.inf))
+    flat = np.stack(gains, axis=1).reshape(k, -1)
+    best = np.argmax(flat, axis=1)
+    best_gain = flat[np.arange(k), best]
+    side, rest = np.divmod(best, d * (n_bins - 1))
+    feat, b = np.divmod(rest, n_bins - 1)
+    return feat.astype(np.int64), b.astype(np.int64), side == 0, best_gain > 1e-12
+
+
+def _best_split(G, H, Gt, Ht, n_bins, edges, lam, mcw):
+    """Best (feature, bin, missing-goes-left) split of one node, or None without positive gain."""
+    feat, b, miss_left, ok = _best_splits(G[None], H[None], n_bins, np.array([len(e) for e in edges]), lam, mcw)
+    return (int(feat[0]), int(b[0]), bool(miss_left[0])) if ok[0] else None

@@ -303,3 +303,29 @@ def score_shared_model(
     models = save_models(mm.train_models(rows, version, params), registry, version, mm.REGISTRY_SCHEMA)
     scoring = mm.feature_step(features(spark, folder)).withColumn(PARTITION, F.lit("all"))
     return prediction_records(mm.score_rows(scoring, models), job_id)
+
+
+# -- jobs on a caller-defined dataset ---------------------------------------------
+def prepared(dataset: DataFrame, partitions: int = 2, label_required: bool = True) -> DataFrame:
+    """The shared feature step and data partition applied to a caller's dataset."""
+    rows = dataset.filter(F.col(LABEL).isNotNull()) if label_required else dataset
+    return mm.assign_partition(mm.feature_step(rows), partitions)
+
+
+def train_job(dataset: DataFrame, registry: str, version: str, params: BoostParams = BoostParams(), partitions: int = 2) -> DataFrame:
+    """Train one classifier per partition of ``dataset`` (e.g. from ``scan_query``) as version ``version``."""
+    models = mm.train_models(prepared(dataset, partitions), version, params)
+    return save_models(models, registry, version, mm.REGISTRY_SCHEMA)
+
+
+def evaluate_job(dataset: DataFrame, registry: str, version: str, report_table: str, partitions: int = 2) -> DataFrame:
+    """Per-partition metrics of version ``version`` on ``dataset``; JSON report and overall metrics are written."""
+    spark = dataset.sparkSession
+    return evaluate_models(spark, prepared(dataset, partitions), load_models(spark, registry, version), report_table)
+
+
+def score_job(dataset: DataFrame, registry: str, version: str, job_id: str, prediction_table: str, partitions: int = 2) -> DataFrame:
+    """Score every row of ``dataset`` with its partition's model; replace the job's rows in the prediction table."""
+    spark = dataset.sparkSession
+    scored = mm.score_rows(prepared(dataset, partitions, label_required=False), load_models(spark, registry, version))
+    return record_predictions(prediction_records(scored, job_id), prediction_table, job_id)

@@ -77,3 +77,19 @@ def test_micro_models_beat_majority_and_score_every_row(spark):
     assert scored.count() == read_table(spark, folder, "patient_features").count()
     shared = patients.score_shared_model(spark, folder, params=BoostParams(rounds=10))
     assert shared.filter(F.col("HasDiabetes").isNull()).count() == 0
+
+
+def test_jobs_on_a_sql_defined_dataset(spark):
+    from groupcast.sources.tables import scan_query
+
+    folder = data_dir("sf0.001")
+    views = {"f": read_table(spark, folder, "patient_features"), "d": read_table(spark, folder, "patient_diagnoses")}
+    train = scan_query(spark, "SELECT f.*, d.HasDiabetes FROM f JOIN d USING (PatientId) WHERE PatientId % :k <> 0", views, {"k": 5})
+    registry = scratch_path(spark, "registry")
+    models = patients.train_job(train, registry, "sql-v1", BoostParams(rounds=5))
+    assert models.count() == 2
+    holdout = scan_query(spark, "SELECT f.*, d.HasDiabetes FROM f JOIN d USING (PatientId) WHERE PatientId % 5 = 0", views)
+    metrics = patients.evaluate_job(holdout, registry, "sql-v1", scratch_path(spark, "report"))
+    assert metrics.count() == 2
+    scored = patients.score_job(views["f"], registry, "sql-v1", "sql-job", scratch_path(spark, "preds"))
+    assert scored.count() == views["f"].count()

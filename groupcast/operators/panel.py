@@ -101,7 +101,17 @@ class Panel:
     # -- monthly totals ---------------------------------------------------
     @cached_property
     def monthly(self) -> DataFrame:
-        """Monthly expiration and renewal totals per case, key and month."""
+        """Monthly totals, materialised once in the checkpoint folder.
+
+        Every later stage reads this table; checkpointing it keeps the feed
+        from being scanned again and cuts the lineage to the raw lines.
+        """
+        checkpoint_root(self.spark)
+        return self.monthly_plan.checkpoint(eager=True)
+
+    @cached_property
+    def monthly_plan(self) -> DataFrame:
+        """Monthly expiration and renewal totals per case, key and month (lazy)."""
         latest_end = max(add_calendar_months(s.cutoff, s.horizon) for s in self.settings)
         lines = self.records.filter((F.col(MONTH) < F.lit(latest_end)) & line_filter())
         totals = lines.groupBy(*KEY_COLS, MONTH).agg(
@@ -133,7 +143,7 @@ class Panel:
         per_case = per_case.withColumn("hist_cnt", F.sum(F.when(F.col("historial_period") == 1, F.lit(1))).over(by_key))
         # Earliest month per case: one row per case, broadcast back.
         starts = per_case.groupBy(CASE).agg(F.min(MONTH).alias("st_date"))
-        monthly = per_case.join(F.broadcast(starts), CASE).select(
+        return per_case.join(F.broadcast(starts), CASE).select(
             CASE,
             *KEY_COLS,
             MONTH,
@@ -143,10 +153,6 @@ class Panel:
             "st_date",
             "historial_period",
         )
-        # Every later stage reads this table; checkpointing it once keeps the
-        # feed from being scanned again and cuts the lineage to the raw lines.
-        checkpoint_root(self.spark)
-        return monthly.checkpoint(eager=True)
 
     # -- month axis -------------------------------------------------------
     @cached_property

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result is fixed by their definition.
+"""SQL statements (DuckDB dialect) of what each job with a fixed result returns.
 
 Each ``sql/<job>.sql`` file states in plain SQL what the job of that name
 returns with its default settings, over the input tables registered as

@@ -30,7 +30,15 @@ from groupcast.plans.renewal import (
 )
 from groupcast.session import scratch_path
 from groupcast.settings import RunSettings
-from groupcast.sources.sinks import append_rows, delete_path, partition_dir, path_exists, read_partitioned, replace_partition
+from groupcast.sources.sinks import (
+    append_rows,
+    delete_path,
+    empty_partition,
+    partition_dir,
+    path_exists,
+    read_partitioned,
+    replace_partition,
+)
 from groupcast.sources.tables import SCHEMAS, read_table
 
 PUBLISHED_SCHEMA = SCHEMAS["budget_output"]
@@ -67,7 +75,7 @@ def publish_cases(rows: DataFrame, table: str, cases: list[int], on_case_done=No
             if path_exists(spark, source):
                 spark.read.schema(staged_schema).parquet(source).write.mode("overwrite").parquet(target)
             else:
-                delete_path(spark, target)
+                empty_partition(spark, table, CASE, case, PUBLISHED_SCHEMA)
             if on_case_done:
                 on_case_done(case)
     finally:

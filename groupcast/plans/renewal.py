@@ -41,13 +41,13 @@ def eligible_records(spark: SparkSession, folder: str, settings: RunSettings | N
 
 def prepare_monthly(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
     """Monthly expiration and renewal totals per ten-column key, renewals hidden from the cutoff on."""
-    return panel_for(spark, folder, settings).monthly.select(*MONTHLY_COLS)
+    return panel_for(spark, folder, settings).monthly_plan.select(*MONTHLY_COLS)
 
 
 def monthly_totals_as_of(spark: SparkSession, folder: str, as_of: str = "2024-04-03 06:00:00", settings: RunSettings | None = None) -> DataFrame:
     """``prepare_monthly`` over the lines loaded by ``as_of`` only, to reproduce an earlier run."""
     recs = records(spark, folder).filter(F.col("loaded_at") <= F.lit(as_of).cast("timestamp_ntz"))
-    return Panel(recs, [settings or RunSettings()]).monthly.select(*MONTHLY_COLS)
+    return Panel(recs, [settings or RunSettings()]).monthly_plan.select(*MONTHLY_COLS)
 
 
 def month_axis(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def delete_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this package wrote itself (a staging folder or a tag directory)."""
+    """Delete a staging folder this package created earlier in the same run."""
     fs, jpath = _fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
@@ -69,9 +69,16 @@ def replace_partition(df: DataFrame, table: str, column: str, value, check=None)
         delete_path(spark, staging)
 
 
+def empty_partition(spark: SparkSession, table: str, column: str, value, schema: T.StructType) -> None:
+    """Overwrite tag ``column = value`` with zero rows (a static overwrite), leaving other tags."""
+    fields = [f for f in schema.fields if f.name != column]
+    spark.createDataFrame([], T.StructType(fields)).write.mode("overwrite").parquet(partition_dir(table, column, value))
+
+
 def drop_partition(spark: SparkSession, table: str, column: str, value) -> None:
-    """Delete every row of tag ``column = value``; a tag without rows changes nothing."""
-    delete_path(spark, partition_dir(table, column, value))
+    """Remove every row of tag ``column = value``; a tag without rows changes nothing."""
+    if path_exists(spark, partition_dir(table, column, value)):
+        empty_partition(spark, table, column, value, spark.read.parquet(table).schema)
 
 
 def append_rows(df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:

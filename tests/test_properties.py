@@ -49,3 +49,19 @@ def test_multi_case_panel_equals_separate_runs(spark):
     for s in (a, b):
         alone = forecast_rows(Panel(records, [s]), fitted=False).select(*PUBLISHED_COLS)
         assert _rows(both.filter(F.col("BudgetCase") == s.budget_case)) == _rows(alone)
+
+
+def test_fitted_and_standin_forecasts_cover_the_same_rows(spark):
+    folder = data_dir("sf0.001")
+    records = read_table(spark, folder, "renewal_records")
+    settings = RunSettings(run_ts=RunSettings().run_ts)
+    panel = Panel(records, [settings])
+    fitted = forecast_rows(panel, fitted=True).cache()
+    standin = forecast_rows(panel, fitted=False).cache()
+    fixed = ["uID", "Renewal_Month", "PnL_Line", "Customer_Type", "expiries", "isPrimaryProduct", "isFreeRevenue", "BudgetCase"]
+    assert _rows(fitted.select(*fixed)) == _rows(standin.select(*fixed))
+    # Series below the gate fall back identically in both runs.
+    short = panel.arrays.filter(F.col("n") < F.col("min_length")).select("uID")
+    a = _rows(fitted.join(short, "uID", "left_semi").select(*PUBLISHED_COLS))
+    b = _rows(standin.join(short, "uID", "left_semi").select(*PUBLISHED_COLS))
+    assert a == b

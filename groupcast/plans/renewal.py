@@ -331,3 +331,23 @@ def lost_series_report(spark: SparkSession, folder: str, settings: RunSettings |
         .otherwise("no_expiries")
     )
     return lost.select(*KEY_COLS, F.col("uID").cast("int").alias("uID"), reason.alias("reason"))
+
+
+def accuracy_by_model(ranking: DataFrame, p: Panel) -> DataFrame:
+    """Per model and P&L group: series scored, wins, failed fits and the RMSE distribution."""
+    groups = p.series.select(CASE, F.col("uID").cast("int").alias("uID"), "PnL_Group")
+    rows = ranking.join(groups, [CASE, "uID"])
+    return rows.groupBy("ModelName", "PnL_Group").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.sum(F.when(F.col("model_rnk") == 1, 1).otherwise(0)).cast("bigint").alias("wins"),
+        F.sum(F.when(F.col("RMSE").isNull(), 1).otherwise(0)).cast("bigint").alias("failed_fits"),
+        F.avg("RMSE").alias("mean_rmse"),
+        F.percentile_approx("RMSE", 0.5, 10000).alias("median_rmse"),
+        F.max("RMSE").alias("max_rmse"),
+    )
+
+
+def forecast_accuracy_by_model(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
+    """Holdout accuracy of the fitted forecasters per P&L group: where each model wins and fails."""
+    p = panel_for(spark, folder, settings)
+    return accuracy_by_model(ranking_table(fitted_table(p)), p)

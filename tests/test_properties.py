@@ -65,3 +65,22 @@ def test_fitted_and_standin_forecasts_cover_the_same_rows(spark):
     a = _rows(fitted.join(short, "uID", "left_semi").select(*PUBLISHED_COLS))
     b = _rows(standin.join(short, "uID", "left_semi").select(*PUBLISHED_COLS))
     assert a == b
+
+
+def test_champion_and_fallback_series_are_disjoint(spark):
+    from groupcast.plans.renewal import champion_forecast, fallback_forecast
+
+    folder = data_dir("odd")
+    champions = {r[0] for r in champion_forecast(spark, folder).select("uID").distinct().collect()}
+    fallbacks = {r[0] for r in fallback_forecast(spark, folder).select("uID").distinct().collect()}
+    assert champions and fallbacks and not champions & fallbacks
+
+
+def test_accuracy_by_model_counts_every_scored_series(spark):
+    from groupcast.plans.renewal import accuracy_by_model, ranking_table, standin_table
+
+    panel = Panel(read_table(spark, data_dir("sf0.001"), "renewal_records"), [RunSettings()])
+    ranking = ranking_table(standin_table(panel))
+    out = accuracy_by_model(ranking, panel)
+    assert out.agg(F.sum("series")).first()[0] == ranking.count()
+    assert out.agg(F.sum("wins")).first()[0] == ranking.filter("model_rnk = 1").count()

@@ -139,7 +139,7 @@ class Panel:
             F.when(hist, F.col("_renewed")).alias("tot_renewal_units"),
             hist.cast("int").alias("historial_period"),
         )
-        by_key = _window(CASE, *KEY_COLS)
+        by_key = Window.partitionBy(CASE, *KEY_COLS)
         per_case = per_case.withColumn("hist_cnt", F.sum(F.when(F.col("historial_period") == 1, F.lit(1))).over(by_key))
         # Earliest month per case: one row per case, broadcast back.
         starts = per_case.groupBy(CASE).agg(F.min(MONTH).alias("st_date"))
@@ -276,10 +276,6 @@ class Panel:
         return self.arrays.filter(F.col("n") >= F.col("min_length"))
 
 
-def _window(*cols):
-    return Window.partitionBy(*cols)
-
-
 def add_calendar_months(date: dt.date, months: int) -> dt.date:
     """``date`` moved by whole months; cutoffs are firsts of months, so the day is kept."""
     total = date.year * 12 + (date.month - 1) + months

@@ -139,6 +139,13 @@ def _stable(coefs: np.ndarray) -> bool:
     """True when the polynomial 1 - c1 z - ... - ck z^k has all roots outside the unit circle."""
     if len(coefs) == 0 or not np.any(coefs):
         return True
+    margin = 0.999
+    if len(coefs) == 1:
+        return bool(abs(coefs[0]) < margin)
+    if len(coefs) == 2:
+        # The stationarity triangle of an order-2 polynomial.
+        c1, c2 = float(coefs[0]), float(coefs[1])
+        return bool(c1 + c2 < margin and c2 - c1 < margin and abs(c2) < margin)
     companion = np.zeros((len(coefs), len(coefs)))
     companion[0, :] = coefs
     companion[1:, :-1] = np.eye(len(coefs) - 1)
@@ -188,13 +195,24 @@ class _Arma:
         self.theta = beta[i + p : i + p + q]
         if not _stable(self.phi) or not _stable(-self.theta):
             raise FitFailed("non-stationary or non-invertible")
-        # Conditional least-squares residuals from the fitted recursion.
+        # Conditional least-squares residuals: the AR part is vectorised, the
+        # MA part is a short recursion over earlier residuals.
+        ar_part = np.zeros(n)
+        ar_part[p:] = w[p:] - self.c - (_lag_matrix(w, p, p) @ self.phi if p else 0.0)
         resid = np.zeros(n)
-        for t in range(p, n):
-            pred = self.c + sum(self.phi[j] * w[t - 1 - j] for j in range(p)) + sum(
-                self.theta[j] * resid[t - 1 - j] for j in range(q) if t - 1 - j >= 0
-            )
-            resid[t] = w[t] - pred
+        if q:
+            theta = [float(v) for v in self.theta]
+            values = ar_part.tolist()
+            out = [0.0] * n
+            for t in range(p, n):
+                e = values[t]
+                for j in range(q):
+                    if t - 1 - j >= 0:
+                        e -= theta[j] * out[t - 1 - j]
+                out[t] = e
+            resid = np.array(out)
+        else:
+            resid[p:] = ar_part[p:]
         self.resid = resid
         self.w = w
         used = resid[p:]

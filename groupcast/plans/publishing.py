@@ -82,15 +82,11 @@ def publish_cases(rows: DataFrame, table: str, cases: list[int], on_case_done=No
         delete_path(spark, staging)
 
 
-def publish_forecast(records: DataFrame, table: str, settings: list[RunSettings], fitted: bool = False, audit_table: str | None = None) -> DataFrame:
-    """Forecast the given cases and publish each, replacing only those cases; return the table."""
+def publish_forecast(records: DataFrame, table: str, settings: list[RunSettings], fitted: bool = False) -> DataFrame:
+    """Forecast the given cases from one panel and publish each, replacing only those cases; return the table."""
     spark = records.sparkSession
-    panel = Panel(records, settings)
-    rows = forecast_rows(panel, fitted).select(*PUBLISHED_COLS)
+    rows = forecast_rows(Panel(records, settings), fitted).select(*PUBLISHED_COLS)
     publish_cases(rows, table, [s.budget_case for s in settings])
-    if audit_table:
-        audit = stage_counts(panel, read_published(spark, table).join(panel.params.select(CASE), CASE, "left_semi"), eligible_records(records, settings[0]))
-        audit.withColumn("recorded_at", F.lit(settings[0].run_ts).cast("timestamp_ntz")).write.mode("append").parquet(audit_table)
     return read_published(spark, table)
 
 

@@ -17,7 +17,7 @@ from groupcast.operators.fitting import fitted_fits
 from groupcast.operators.panel import CASE, Panel, eligible_records as _eligible
 from groupcast.operators.selection import champion, horizon_points, publish_rows, trailing_mean, trailing_rates, with_ranks
 from groupcast.operators.standins import standin_fits
-from groupcast.settings import FITTED_MODELS, KEY_COLS, MONTH, STANDIN_MODELS, RunSettings
+from groupcast.settings import FITTED_MODELS, KEY_COLS, MONTH, RunSettings
 from groupcast.sources.tables import read_table
 
 PUBLISHED_COLS = [*KEY_COLS, MONTH, "uID", "isPrimaryProduct", "isFreeRevenue", "Renewal_rate", "expiries", "Renewal", CASE, "RunDate"]

@@ -63,8 +63,7 @@ def finish_monthly(totals: DataFrame, cutoff: dt.date) -> DataFrame:
         hist.cast("int").alias("historial_period"),
     )
     rows = rows.withColumn("hist_cnt", F.sum(F.when(F.col("historial_period") == 1, 1)).over(Window.partitionBy(*KEY_COLS)).cast("bigint"))
-    start = rows.agg(F.min(MONTH).alias("st_date"))
-    return rows.crossJoin(F.broadcast(start)).select(*MONTHLY_COLS)
+    return rows.withColumn("st_date", rows.select(F.min(MONTH)).scalar()).select(*MONTHLY_COLS)
 
 
 def merge_lines(lines: DataFrame, table: str, settings: RunSettings, upto: dt.datetime | None = None) -> DataFrame:

@@ -101,17 +101,35 @@ class Panel:
     # -- monthly totals ---------------------------------------------------
     @cached_property
     def monthly(self) -> DataFrame:
-        """Monthly totals, materialised once in the checkpoint folder.
+        """Monthly totals per case, key and month, with ``st_date``.
 
-        Every later stage reads this table; checkpointing it keeps the feed
-        from being scanned again and cuts the lineage to the raw lines.
+        The totals are materialised once in the checkpoint folder: every later
+        stage reads them, so the feed is scanned a single time and the lineage
+        to the raw lines is cut.  The earliest month per case is then taken
+        from that small table, not from the feed again.
         """
         checkpoint_root(self.spark)
-        return self.monthly_plan.checkpoint(eager=True)
+        base = self.monthly_plan.checkpoint(eager=True)
+        starts = base.groupBy(CASE).agg(F.min(MONTH).alias("st_date"))
+        # One row per case, broadcast back.
+        return base.join(F.broadcast(starts), CASE).select(
+            CASE,
+            *KEY_COLS,
+            MONTH,
+            "tot_expiration_units",
+            "tot_renewal_units",
+            "hist_cnt",
+            "st_date",
+            "historial_period",
+        )
 
     @cached_property
     def monthly_plan(self) -> DataFrame:
-        """Monthly expiration and renewal totals per case, key and month (lazy)."""
+        """Monthly expiration and renewal totals per case, key and month, without ``st_date`` (lazy).
+
+        One scan of the feed: a map-side partial sum per (key, month), one
+        shuffle, then each row is copied to every case whose window holds it.
+        """
         latest_end = max(add_calendar_months(s.cutoff, s.horizon) for s in self.settings)
         lines = self.records.filter((F.col(MONTH) < F.lit(latest_end)) & line_filter())
         totals = lines.groupBy(*KEY_COLS, MONTH).agg(
@@ -140,19 +158,8 @@ class Panel:
             hist.cast("int").alias("historial_period"),
         )
         by_key = Window.partitionBy(CASE, *KEY_COLS)
-        per_case = per_case.withColumn("hist_cnt", F.sum(F.when(F.col("historial_period") == 1, F.lit(1))).over(by_key))
-        # Earliest month per case: one row per case, broadcast back.
-        starts = per_case.groupBy(CASE).agg(F.min(MONTH).alias("st_date"))
-        return per_case.join(F.broadcast(starts), CASE).select(
-            CASE,
-            *KEY_COLS,
-            MONTH,
-            "tot_expiration_units",
-            "tot_renewal_units",
-            F.col("hist_cnt").cast("bigint").alias("hist_cnt"),
-            "st_date",
-            "historial_period",
-        )
+        hist_cnt = F.sum(F.when(F.col("historial_period") == 1, F.lit(1))).over(by_key).cast("bigint")
+        return per_case.withColumn("hist_cnt", hist_cnt)
 
     # -- month axis -------------------------------------------------------
     @cached_property

@@ -138,12 +138,14 @@ def dedupe_prediction_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- scaling ranges ---------------------------------------------------------
-def train_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return mm.labelled_split(training_set(spark, folder), holdout=False)
+def train_rows(spark: SparkSession, folder: str, partitions: int = 2) -> DataFrame:
+    """Labelled training rows (PatientId mod 5 <> 0) with the feature step and their partition."""
+    return mm.labelled_split(training_set(spark, folder), holdout=False, partitions=partitions)
 
 
-def holdout_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return mm.labelled_split(training_set(spark, folder), holdout=True)
+def holdout_rows(spark: SparkSession, folder: str, partitions: int = 2) -> DataFrame:
+    """Labelled held-out rows (PatientId mod 5 = 0) with the feature step and their partition."""
+    return mm.labelled_split(training_set(spark, folder), holdout=True, partitions=partitions)
 
 
 def minmax_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,11 +252,16 @@ def partition_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- boosted-tree micro-models -----------------------------------------------------
 def train_micro_models(
-    spark: SparkSession, folder: str, registry: str | None = None, version: str = "v1", params: BoostParams = BoostParams()
+    spark: SparkSession,
+    folder: str,
+    registry: str | None = None,
+    version: str = "v1",
+    params: BoostParams = BoostParams(),
+    partitions: int = 2,
 ) -> DataFrame:
     """Train one scaled boosted-tree classifier per partition; store them as version ``version``."""
     registry = registry or scratch_path(spark, "model-registry")
-    models = mm.train_models(train_rows(spark, folder), version, params)
+    models = mm.train_models(train_rows(spark, folder, partitions), version, params)
     return save_models(models, registry, version, mm.REGISTRY_SCHEMA)
 
 
@@ -267,14 +274,19 @@ def evaluate_models(spark: SparkSession, rows: DataFrame, models: DataFrame, rep
     return metrics
 
 
-def evaluate_micro_models(spark: SparkSession, folder: str, registry: str | None = None, version: str = "v1", report_table: str | None = None) -> DataFrame:
-    """Evaluate version ``version`` on held-out rows: per-partition metrics (overall metrics are written too)."""
+def evaluate_micro_models(
+    spark: SparkSession, folder: str, registry: str | None = None, version: str = "v1", report_table: str | None = None, partitions: int = 2
+) -> DataFrame:
+    """Evaluate version ``version`` on held-out rows: per-partition metrics (overall metrics are written too).
+
+    The version is trained first when the registry does not hold it yet.
+    """
     registry = registry or scratch_path(spark, "model-registry")
     models = load_models(spark, registry, version)
     if models.limit(1).count() == 0:
-        models = train_micro_models(spark, folder, registry, version)
+        models = train_micro_models(spark, folder, registry, version, partitions=partitions)
     report = report_table or scratch_path(spark, "evaluation")
-    return evaluate_models(spark, holdout_rows(spark, folder), models, report)
+    return evaluate_models(spark, holdout_rows(spark, folder, partitions), models, report)
 
 
 def score_features(spark: SparkSession, folder: str, models: DataFrame, job_id: str, partitions: int = 2) -> DataFrame:
@@ -284,14 +296,23 @@ def score_features(spark: SparkSession, folder: str, models: DataFrame, job_id:
 
 
 def score_micro_models(
-    spark: SparkSession, folder: str, prediction_table: str, job_id: str = "job-2027-01", registry: str | None = None, version: str = "v1"
+    spark: SparkSession,
+    folder: str,
+    prediction_table: str,
+    job_id: str = "job-2027-01",
+    registry: str | None = None,
+    version: str = "v1",
+    partitions: int = 2,
 ) -> DataFrame:
-    """Batch-score every patient with its partition's classifier; replace the job's rows in the prediction table."""
+    """Batch-score every patient with its partition's classifier; replace the job's rows in the prediction table.
+
+    The version is trained first when the registry does not hold it yet.
+    """
     registry = registry or scratch_path(spark, "model-registry")
     models = load_models(spark, registry, version)
     if models.limit(1).count() == 0:
-        models = train_micro_models(spark, folder, registry, version)
-    return record_predictions(score_features(spark, folder, models, job_id), prediction_table, job_id)
+        models = train_micro_models(spark, folder, registry, version, partitions=partitions)
+    return record_predictions(score_features(spark, folder, models, job_id, partitions), prediction_table, job_id)
 
 
 def score_shared_model(

@@ -93,3 +93,9 @@ def test_jobs_on_a_sql_defined_dataset(spark):
     assert metrics.count() == 2
     scored = patients.score_job(views["f"], registry, "sql-v1", "sql-job", scratch_path(spark, "preds"))
     assert scored.count() == views["f"].count()
+
+
+def test_partition_count_is_a_parameter(spark):
+    folder = data_dir("sf0.001")
+    models = patients.train_micro_models(spark, folder, scratch_path(spark, "registry"), "p3", BoostParams(rounds=3), partitions=3)
+    assert sorted(r["partition_id"] for r in models.collect()) == ["0", "1", "2"]

@@ -70,11 +70,17 @@ def labelled_split(train_set: DataFrame, holdout: bool, partitions: int = 2) ->
 
 
 # -- scaling ranges -------------------------------------------------------
-def ranges_wide(train_rows: DataFrame, partition_col: str = PARTITION) -> DataFrame:
-    """One row per partition: min_<f> and max_<f> of each model feature, as doubles."""
+def ranges_wide(train_rows: DataFrame, partition_col: str = PARTITION, where: Column | None = None) -> DataFrame:
+    """One row per partition: min_<f> and max_<f> of each model feature, as doubles.
+
+    With ``where``, only rows meeting it count (a conditional aggregate, so
+    the rows are read exactly as for other uses and Spark can share the scan);
+    a partition without such rows gets NULL ranges.
+    """
     aggs = []
     for f in MODEL_FEATURES:
-        aggs += [F.min(F.col(f).cast("double")).alias(f"min_{f}"), F.max(F.col(f).cast("double")).alias(f"max_{f}")]
+        x = F.col(f).cast("double") if where is None else F.when(where, F.col(f).cast("double"))
+        aggs += [F.min(x).alias(f"min_{f}"), F.max(x).alias(f"max_{f}")]
     return train_rows.groupBy(partition_col).agg(*aggs)
 
 

@@ -40,6 +40,7 @@ REGISTRY_SCHEMA = T.StructType(
 
 # Largest training group fitted inside one task, and largest registry broadcast to scorers.
 MAX_GROUP_ROWS = 5_000_000
+DISTRIBUTED_GROUP = 16
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
@@ -140,10 +141,14 @@ def train_models(
         from groupcast.operators.boosting_distributed import train_distributed
 
         in_task = train_rows.filter(~F.col(partition_col).cast("string").isin(oversized))
-        spread = train_rows.filter(F.col(partition_col).cast("string").isin(oversized))
-        return train_models(in_task, version, params, partition_col, max_group_rows).unionByName(
-            train_distributed(spread, version, params, partition_col)
-        )
+        result = train_models(in_task, version, params, partition_col, max_group_rows)
+        # Histograms reach the driver once per level for every partition trained
+        # together, so oversized partitions are trained in bounded groups.
+        for start in range(0, len(oversized), DISTRIBUTED_GROUP):
+            group = oversized[start : start + DISTRIBUTED_GROUP]
+            spread = train_rows.filter(F.col(partition_col).cast("string").isin(group))
+            result = result.unionByName(train_distributed(spread, version, params, partition_col))
+        return result
     hyper = {"eta": params.eta, "max_depth": params.max_depth}
 
     def fit_partition(pdf: pd.DataFrame) -> pd.DataFrame:

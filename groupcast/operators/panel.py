@@ -10,7 +10,8 @@ Stages and the frames they produce:
 
 ``monthly``   one row per case, ten keys and month: summed expirations and
               renewals (renewals hidden from the cutoff on), ``hist_cnt``,
-              ``historial_period``, ``st_date``.
+              ``historial_period``, ``st_date`` and the number of feed
+              ``lines`` rolled into the row.
 ``bounds``    one row per case: first axis month, last history index.
 ``axis``      one row per case and month index ``t``.
 ``series``    one row per case and distinct key, numbered ``uID`` 1..N.
@@ -121,6 +122,7 @@ class Panel:
             "hist_cnt",
             "st_date",
             "historial_period",
+            "lines",
         )
 
     @cached_property
@@ -135,6 +137,7 @@ class Panel:
         totals = lines.groupBy(*KEY_COLS, MONTH).agg(
             F.sum("expiration_units").alias("tot_expiration_units"),
             F.sum("renewal_units").alias("_renewed"),
+            F.count(F.lit(1)).alias("lines"),
         )
         cases = F.array(
             *[
@@ -156,6 +159,7 @@ class Panel:
             "tot_expiration_units",
             F.when(hist, F.col("_renewed")).alias("tot_renewal_units"),
             hist.cast("int").alias("historial_period"),
+            "lines",
         )
         by_key = Window.partitionBy(CASE, *KEY_COLS)
         hist_cnt = F.sum(F.when(F.col("historial_period") == 1, F.lit(1))).over(by_key).cast("bigint")

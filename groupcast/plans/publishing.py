@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from groupcast.operators.panel import CASE, Panel, eligible_records
+from groupcast.operators.panel import CASE, Panel
 from groupcast.operators.selection import publish_rows
 from groupcast.plans.renewal import (
     PUBLISHED_COLS,
@@ -175,7 +175,7 @@ def run_forecast(
     rows = publish_rows(forecast_points(fits), panel).select(*PUBLISHED_COLS)
     publish_cases(rows, published_table, [case])
     published = read_published(spark, published_table).filter(F.col(CASE) == case)
-    audit = stage_counts(panel, published, eligible_records(records, settings))
+    audit = stage_counts(panel, published)
     replace_partition(audit, audit_table, CASE, case)
     return published
 

@@ -287,18 +287,22 @@ def series_profile(spark: SparkSession, folder: str, settings: RunSettings | Non
     )
 
 
-def stage_counts(p: Panel, published: DataFrame, eligible: DataFrame) -> DataFrame:
-    """Rows and series at each forecast stage, per case."""
+def stage_counts(p: Panel, published: DataFrame) -> DataFrame:
+    """Rows and series at each forecast stage.
+
+    Eligible lines are counted from the monthly table, which records how many
+    feed lines each row rolls up, so the audit does not read the feed again.
+    """
     keys = F.struct(*KEY_COLS)
 
-    def count(stage: str, df: DataFrame, series) -> DataFrame:
+    def count(stage: str, df: DataFrame, series, rows=None) -> DataFrame:
         return df.agg(
-            F.count(F.lit(1)).alias("rows"),
+            (rows if rows is not None else F.count(F.lit(1))).cast("bigint").alias("rows"),
             (F.count_distinct(series) if series is not None else F.lit(None)).cast("bigint").alias("series"),
         ).select(F.lit(stage).alias("stage"), "rows", "series")
 
     return (
-        count("eligible", eligible, keys)
+        count("eligible", p.monthly, keys, rows=F.coalesce(F.sum("lines"), F.lit(0)))
         .unionByName(count("monthly", p.monthly, keys))
         .unionByName(count("axis", p.axis, None))
         .unionByName(count("series", p.series, F.col("uID")))
@@ -311,10 +315,8 @@ def stage_counts(p: Panel, published: DataFrame, eligible: DataFrame) -> DataFra
 
 def stage_audit(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
     """Row and series counts at each forecast stage, making lost series visible."""
-    settings = settings or RunSettings()
-    p = panel_for(spark, folder, settings)
-    published = forecast_rows(p, fitted=False)
-    return stage_counts(p, published, _eligible(p.records, settings))
+    p = panel_for(spark, folder, settings or RunSettings())
+    return stage_counts(p, forecast_rows(p, fitted=False))
 
 
 def lost_series_report(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:

@@ -157,7 +157,8 @@ def scaled_features(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled rows, training and holdout, scaled with their partition's training ranges."""
     labelled = mm.assign_partition(mm.feature_step(training_set(spark, folder).filter(F.col(LABEL).isNotNull())))
     # Ranges come from the training part of the same rows, so the join is planned once.
-    return mm.scale_features(labelled, mm.ranges_wide(labelled, where=~mm.is_holdout()))
+    training = F.col(LABEL).isNotNull() & ~mm.is_holdout()
+    return mm.scale_features(labelled, mm.ranges_wide(labelled, where=training))
 
 
 # -- registry -----------------------------------------------------------------

@@ -99,3 +99,20 @@ def test_partition_count_is_a_parameter(spark):
     folder = data_dir("sf0.001")
     models = patients.train_micro_models(spark, folder, scratch_path(spark, "registry"), "p3", BoostParams(rounds=3), partitions=3)
     assert sorted(r["partition_id"] for r in models.collect()) == ["0", "1", "2"]
+
+
+def test_compare_cases_sums_repeats_and_keeps_one_sided_keys(spark):
+    import datetime as dt
+
+    from groupcast.plans.budget import compare_cases
+    from tests.builders import BASE_KEYS
+
+    # Made-up published rows: key A in both cases (B repeated), key B only in case 2, case 3 ignored.
+    def row(line, case, renewal, expiries):
+        keys = dict(BASE_KEYS, PnL_Line=line)
+        return (*keys.values(), dt.date(2024, 5, 1), 1, 1, 0, 0.5, expiries, renewal, case, dt.datetime(2024, 5, 2))
+
+    rows = [row("A", 1, 10.0, 20), row("A", 2, 4.0, 8), row("A", 2, 4.0, 8), row("B", 2, 3.0, 6), row("A", 3, 99.0, 9)]
+    df = spark.createDataFrame(rows, SCHEMAS["budget_output"])
+    got = {r["PnL_Line"]: (r["renewal_a"], r["renewal_b"], r["expiries_a"], r["expiries_b"], r["delta"]) for r in compare_cases(df, 1, 2).collect()}
+    assert got == {"A": (10.0, 8.0, 20, 16, -2.0), "B": (None, 3.0, None, 6, 3.0)}

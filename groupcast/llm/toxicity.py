@@ -63,7 +63,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(values, -50, 50)))
 
 
-def descend(positive: np.ndarray, unlabelled: np.ndarray, prior: float, rounds: int = 400, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+def descend(positive: np.ndarray, unlabelled: np.ndarray, prior: float, rounds: int = 1000, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk with the logistic loss, by Adam over all examples.
 
     Both matrices hold an example a row.
@@ -92,7 +92,7 @@ def descend(positive: np.ndarray, unlabelled: np.ndarray, prior: float, rounds:
     return values[:-1], float(values[-1])
 
 
-def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", toxic_column: str = "toxic", most: int = 2000, size: int = 1000) -> Classifier:
+def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", toxic_column: str = "toxic", most: int = 2000, size: int = 150) -> Classifier:
     """Learn from documents whose id has the label 1 in ``labels``, and from unlabelled text.
 
     About ``most`` toxic documents at most, and twice as many drawn from all
@@ -135,7 +135,7 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     positives, others = listed.agg(F.sum(F.col("toxic").cast("long")), F.sum(F.col("unlabelled").cast("long"))).first()
     # By the prior, most texts that have a learned feature are toxic; a feature of a few texts says nothing.
     lift = (F.col("toxic") / max(positives, 1)) / ((F.col("other") + 1) / (others + 1))
-    chosen = times.where((F.col("toxic") >= max(3, positives // 400)) & (prior * lift > 0.5))
+    chosen = times.where((F.col("toxic") >= max(5, positives // 100)) & (prior * lift > 0.5))
     chosen = chosen.orderBy(F.desc(F.log(lift) * F.sqrt("toxic")), "feature").limit(size).toPandas()["feature"]
     vocabulary = np.sort(chosen.to_numpy(np.int64).view(np.uint64))
 

@@ -204,7 +204,7 @@ def lowest_reached(here: np.ndarray, there: np.ndarray, similar: np.ndarray, cou
             return lowest
 
 
-def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, threshold: float = 0.8, recall: float = 0.999, trees: int = 48, longest: int = 12, block: int = 512) -> DataFrame:
+def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, threshold: float = 0.8, recall: float = 0.9995, trees: int = 48, longest: int = 12, block: int = 512) -> DataFrame:
     """Each document's class of near duplicates: ``doc_id``, ``class_id``, ``n_links``.
 
     Two documents are linked if the Jaccard similarity of their sets of

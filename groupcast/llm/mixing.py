@@ -58,7 +58,7 @@ def source_targets(totals: DataFrame, weights: list[float], share: float, most:
     return sources.select("source", "source_size", "rows", "qualities", F.least("limit", F.col("weight") * level).alias("target"))
 
 
-def mix(documents: DataFrame, quality: Column, weights: list[float], share: float = 1.5, most: float = 2.0, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", seed: int = 0, bucket: int = 20000) -> DataFrame:
+def mix(documents: DataFrame, quality: Column, weights: list[float], share: float = 1.5, most: float = 2.0, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", seed: int = 0, bucket: int = 2000) -> DataFrame:
     """How often the mix takes each document: doc_id, source, size, source_size, target, copies.
 
     ``size`` is the number of words.  ``quality`` is a weight above 0 and up to

@@ -4,14 +4,15 @@ A *data partition* is a group of rows that gets its own model; rows are
 assigned by ``PatientId`` modulo a partition count.  Training runs one
 grouped pandas function per partition; the registry stores one row per
 (partition, version) with the artefact as bytes.  Scoring attaches to each
-row the model of its own partition only, exactly once: the registry (one
-small artefact per partition, size-checked) is broadcast, and rows are
-scored in Arrow batches where they are.  Metrics are native aggregates.
+row the model of its own partition only, exactly once: models are broadcast
+in packs of bounded size, and rows are scored in Arrow batches where they
+are.  Metrics are native aggregates.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -38,10 +39,10 @@ REGISTRY_SCHEMA = T.StructType(
     ]
 )
 
-# Largest training group fitted inside one task, and largest registry broadcast to scorers.
-MAX_GROUP_ROWS = 5_000_000
-DISTRIBUTED_GROUP = 16
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+#: Labelled rows that a partition's model is fitted on at most, about.
+FIT_ROWS = 1_000_000
+#: Models that are broadcast together.
+PACK_BYTES = 64 * 1024 * 1024
 
 
 # -- preparation ----------------------------------------------------------
@@ -109,66 +110,46 @@ def scale_features(rows: DataFrame, wide: DataFrame, partition_col: str = PARTIT
 
 
 # -- training -------------------------------------------------------------
-def _oversized(rows: DataFrame, partition_col: str, limit: int) -> list[str]:
-    """Partitions with more training rows than one task may hold (one count per partition)."""
-    sizes = rows.groupBy(F.col(partition_col).cast("string").alias("p")).count().filter(F.col("count") > limit)
-    return [r["p"] for r in sizes.collect()]
-
-
 def metadata_json(num_rows: Column, inner_name: str, inner: Column) -> Column:
     """``{"num_rows": n, "<inner_name>": {...}}`` as JSON text; NULL fields written as null."""
     return F.to_json(F.struct(num_rows.alias("num_rows"), inner.alias(inner_name)), {"ignoreNullFields": "false"})
 
 
+def partition_sizes(train_rows: DataFrame, partition_col: str = PARTITION) -> DataFrame:
+    """One row per partition: its training rows and each model feature's range, NULL and NaN left out."""
+    ranges = []
+    for f in MODEL_FEATURES:
+        x = F.col(f).cast("double")
+        x = F.when(~F.isnan(x), x)
+        ranges += [F.min(x).alias(f"min_{f}"), F.max(x).alias(f"max_{f}")]
+    return train_rows.groupBy(partition_col).agg(F.count(F.lit(1)).alias("partition_rows"), *ranges)
+
+
 def train_models(
-    train_rows: DataFrame,
-    version: str,
-    params: BoostParams = BoostParams(),
-    partition_col: str = PARTITION,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    train_rows: DataFrame, version: str, params: BoostParams = BoostParams(), partition_col: str = PARTITION, fit_rows: int = FIT_ROWS
 ) -> DataFrame:
     """One boosted-tree classifier per partition, as registry rows.
 
     ``train_rows`` carry the partition column, the eight model features
     (raw; each model scales with its own partition's ranges) and the label.
-    A partition of up to ``max_group_rows`` rows is fitted inside one task;
-    larger partitions are trained over the distributed table instead
-    (``groupcast.operators.boosting_distributed``), with the same model.
+    A model is fitted inside one task, on all rows of its partition or on about
+    ``fit_rows`` of them, chosen by a hash of the row before the shuffle.  The
+    ranges and ``num_rows`` always come from all rows.
     """
     ship_package(train_rows.sparkSession)
-    oversized = _oversized(train_rows, partition_col, max_group_rows)
-    if oversized:
-        from groupcast.operators.boosting_distributed import train_distributed
-
-        in_task = train_rows.filter(~F.col(partition_col).cast("string").isin(oversized))
-        result = train_models(in_task, version, params, partition_col, max_group_rows)
-        # Histograms reach the driver once per level for every partition trained
-        # together, so oversized partitions are trained in bounded groups.
-        for start in range(0, len(oversized), DISTRIBUTED_GROUP):
-            group = oversized[start : start + DISTRIBUTED_GROUP]
-            spread = train_rows.filter(F.col(partition_col).cast("string").isin(group))
-            result = result.unionByName(train_distributed(spread, version, params, partition_col))
-        return result
     hyper = {"eta": params.eta, "max_depth": params.max_depth}
 
     def fit_partition(pdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty:
-            return pd.DataFrame(columns=[f.name for f in REGISTRY_SCHEMA.fields])
         # A fixed row order makes the fitted model independent of shuffle order.
         pdf = pdf.sort_values(["PatientId", *MODEL_FEATURES, LABEL], kind="mergesort", na_position="first")
-        X = pdf[MODEL_FEATURES].to_numpy(dtype=float)
-        y = pdf[LABEL].to_numpy(dtype=float)
-        with np.errstate(all="ignore"):
-            lo = np.nanmin(np.where(np.isnan(X), np.inf, X), axis=0)
-            hi = np.nanmax(np.where(np.isnan(X), -np.inf, X), axis=0)
-        lo = np.where(np.isfinite(lo), lo, np.nan)
-        hi = np.where(np.isfinite(hi), hi, np.nan)
-        model = boosting.fit(X, y, lo, hi, params)
-        n = len(pdf)
+        first = pdf.iloc[0]
+        lo, hi = (np.array([first[f"{end}_{f}"] for f in MODEL_FEATURES], dtype=float) for end in ("min", "max"))
+        model = boosting.fit(pdf[MODEL_FEATURES].to_numpy(dtype=float), pdf[LABEL].to_numpy(dtype=float), lo, hi, params)
+        n = int(first["partition_rows"])
         meta = json.dumps({"num_rows": n, "hyper_parameters": hyper})
         return pd.DataFrame(
             {
-                PARTITION: [str(pdf[partition_col].iloc[0])],
+                PARTITION: [str(first[partition_col])],
                 "model_version": [version],
                 "num_rows": [n],
                 "partition_metadata": [meta],
@@ -176,22 +157,34 @@ def train_models(
             }
         )
 
-    cols = train_rows.select(F.col(partition_col).cast("string").alias(partition_col), "PatientId", *[F.col(f).cast("double") for f in MODEL_FEATURES], F.col(LABEL).cast("double"))
-    return cols.groupBy(partition_col).applyInPandas(fit_partition, REGISTRY_SCHEMA)
+    rows = train_rows.select(F.col(partition_col).cast("string").alias(partition_col), "PatientId", *[F.col(f).cast("double") for f in MODEL_FEATURES], F.col(LABEL).cast("double"))
+    # One row per partition: the partition count bounds the broadcast.
+    rows = rows.join(F.broadcast(partition_sizes(rows, partition_col)), partition_col)
+    draw = F.pmod(F.xxhash64("PatientId", *MODEL_FEATURES, LABEL), F.lit(1 << 30)) / (1 << 30)
+    return rows.where(draw * F.col("partition_rows") < fit_rows).groupBy(partition_col).applyInPandas(fit_partition, REGISTRY_SCHEMA)
 
 
 # -- scoring --------------------------------------------------------------
-def _model_map(registry: DataFrame, max_bytes: int) -> dict[str, bytes]:
-    size = registry.agg(F.sum(F.length("model_artefact")), F.count(F.lit(1))).first()
-    if (size[0] or 0) > max_bytes:
-        raise ValueError(f"registry artefacts total {size[0]} bytes, above the broadcast limit {max_bytes}")
-    return {r[PARTITION]: bytes(r["model_artefact"]) for r in registry.select(PARTITION, "model_artefact").collect()}
-
-
+def model_packs(registry: DataFrame, most: int) -> list[list[str]]:
+    """Partitions grouped so that the models of a group take ``most`` bytes together, or are one model."""
+    packs: list[list[str]] = []
+    filled = most
+    for partition, size in registry.select(PARTITION, F.length("model_artefact")).orderBy(PARTITION).collect():
+        if filled + size > most:
+            packs.append([])
+            filled = 0
+        packs[-1].append(partition)
+        filled += size
+    return packs
+
+
+# Decoded models of this worker, by broadcast and partition.
 _DECODED: dict = {}
 
 
 def _predict_udf(bc):
+    pack = uuid.uuid4().hex
+
     @F.pandas_udf(T.IntegerType())
     def predict(
         pid: pd.Series, f1: pd.Series, f2: pd.Series, f3: pd.Series, f4: pd.Series,
@@ -204,8 +197,10 @@ def _predict_udf(bc):
         for key in pd.unique(keys):
             if key is None or key not in models:
                 continue
-            cache_key = (id(models), key)
+            cache_key = (pack, key)
             if cache_key not in _DECODED:
+                if len(_DECODED) >= 256:
+                    _DECODED.clear()
                 _DECODED[cache_key] = boosting.Ensemble.from_bytes(models[key])
             rows = np.where(keys == key)[0]
             out.iloc[rows] = _DECODED[cache_key].predict(X[rows])
@@ -214,13 +209,20 @@ def _predict_udf(bc):
     return predict
 
 
-def score_rows(rows: DataFrame, registry: DataFrame, partition_col: str = PARTITION, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Add ``prediction``: the hard 0/1 class from the row's own partition model, NULL without one."""
+def score_rows(rows: DataFrame, registry: DataFrame, partition_col: str = PARTITION, pack_bytes: int = PACK_BYTES) -> DataFrame:
+    """Add ``prediction``: the hard 0/1 class from the row's own partition model, NULL without one.
+
+    Models are broadcast in packs of up to ``pack_bytes``, usually one.
+    """
     spark = rows.sparkSession
     ship_package(spark)
-    bc = spark.sparkContext.broadcast(_model_map(registry, max_bytes))
     feats = [F.col(f).cast("double") for f in MODEL_FEATURES]
-    return rows.withColumn("prediction", _predict_udf(bc)(F.col(partition_col).cast("string"), *feats))
+    predictions = []
+    for pack in model_packs(registry, pack_bytes):
+        models = registry.where(F.col(PARTITION).isin(pack)).select(PARTITION, "model_artefact").collect()
+        bc = spark.sparkContext.broadcast({r[PARTITION]: bytes(r["model_artefact"]) for r in models})
+        predictions.append(_predict_udf(bc)(F.col(partition_col).cast("string"), *feats))
+    return rows.withColumn("prediction", F.coalesce(*predictions) if predictions else F.lit(None).cast("int"))
 
 
 # -- metrics ----------------------------------------------------------------

@@ -22,6 +22,7 @@ Stages and the frames they produce:
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
@@ -288,7 +289,6 @@ class Panel:
 
 
 def add_calendar_months(date: dt.date, months: int) -> dt.date:
-    """``date`` moved by whole months; cutoffs are firsts of months, so the day is kept."""
-    total = date.year * 12 + (date.month - 1) + months
-    year, month = divmod(total, 12)
-    return dt.date(year, month + 1, min(date.day, 28))
+    """``date`` moved by whole months, to the month's last day if it is shorter, like SQL's ``add_months``."""
+    year, month = divmod(date.year * 12 + date.month - 1 + months, 12)
+    return dt.date(year, month + 1, min(date.day, calendar.monthrange(year, month + 1)[1]))

@@ -2,9 +2,9 @@
 
 The published table is partitioned by ``BudgetCase``; publishing a case
 replaces that case only.  Several cases are always forecast from one panel,
-so the feed is scanned once however many cases are run; the rows are staged
-once, partitioned by case, and each case then replaces its partition and is
-marked done in a run log.  A stop between cases leaves every case either
+so the feed is scanned once however many cases are run; the rows are written
+once, partitioned by case, and readers then turn to each case's new rows,
+which is marked done in a run log.  A stop between cases leaves every case either
 old or wholly new; a rerun redoes only the cases not yet marked done.
 """
 
@@ -31,13 +31,13 @@ from groupcast.plans.renewal import (
 from groupcast.session import scratch_path
 from groupcast.settings import RunSettings
 from groupcast.sources.sinks import (
+    VERSIONS,
     append_rows,
     delete_path,
-    empty_partition,
-    partition_dir,
     path_exists,
     read_partitioned,
     replace_partition,
+    switch_version,
 )
 from groupcast.sources.tables import SCHEMAS, read_table
 
@@ -60,26 +60,22 @@ def read_published(spark: SparkSession, table: str) -> DataFrame:
 def publish_cases(rows: DataFrame, table: str, cases: list[int], on_case_done=None) -> None:
     """Replace each listed case of the published table with its rows in ``rows``.
 
-    The rows are computed once into a hidden staging folder, partitioned by
-    case; a case without rows ends up empty.  ``on_case_done(case)`` runs
+    The rows are computed and written once, and readers then turn to them case
+    by case; a case without rows ends up empty.  ``on_case_done(case)`` runs
     after each case has been replaced.
     """
     spark = rows.sparkSession
-    staging = table.rstrip("/") + f"/_staging/cases-{uuid.uuid4().hex}"
-    rows.withColumn("uID", F.col("uID").cast("bigint")).write.mode("overwrite").partitionBy(CASE).parquet(staging)
+    folder = f"{VERSIONS}/{CASE}-{uuid.uuid4().hex}"
+    path = f"{table.rstrip('/')}/{folder}"
     try:
-        staged_schema = T.StructType([f for f in PUBLISHED_SCHEMA.fields if f.name != CASE])
-        for case in cases:
-            source = partition_dir(staging, CASE, case)
-            target = partition_dir(table, CASE, case)
-            if path_exists(spark, source):
-                spark.read.schema(staged_schema).parquet(source).write.mode("overwrite").parquet(target)
-            else:
-                empty_partition(spark, table, CASE, case, PUBLISHED_SCHEMA)
-            if on_case_done:
-                on_case_done(case)
-    finally:
-        delete_path(spark, staging)
+        rows.withColumn("uID", F.col("uID").cast("bigint")).withColumn("case", F.col(CASE)).write.partitionBy("case").parquet(path)
+    except Exception:
+        delete_path(spark, path)
+        raise
+    for case in cases:
+        switch_version(spark, table, CASE, case, f"{folder}/case={case}" if path_exists(spark, f"{path}/case={case}") else None)
+        if on_case_done:
+            on_case_done(case)
 
 
 def publish_forecast(records: DataFrame, table: str, settings: list[RunSettings], fitted: bool = False) -> DataFrame:

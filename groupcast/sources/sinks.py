@@ -1,23 +1,35 @@
-"""Writing results to Parquet tables partitioned by a run tag.
+"""Writing results to Parquet tables that are replaced tag by tag.
 
-Published forecasts are partitioned by ``BudgetCase``, predictions by
-``job_id`` and the model registry by ``model_version``.  Replacing one tag
-rewrites only that tag's directory, so other cases, jobs and versions are
-never touched and readers of other tags are never blocked.
+Published forecasts are tagged by ``BudgetCase``, predictions by ``job_id`` and
+the model registry by ``model_version``.  A table may begin as a plain Parquet
+folder partitioned by its tag.  A new version of a tag is written once, to a
+folder of its own under ``_versions``, and then one row in the table's
+``_log`` makes readers turn to it.  A write that fails before that row leaves
+the old rows in place, and other tags are never touched.
 
-A replacement is staged first: the new rows are computed and written to a
-hidden staging folder (ignored by readers, as its name starts with ``_``),
-and only then copied over the tag's directory.  A failure while computing
-the rows therefore leaves the old rows in place; a rerun redoes the copy.
+Replaced versions stay on disk until the table's owner clears them.  One job at
+a time may write to a table.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+VERSIONS = "_versions"
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("number", T.LongType()),
+        T.StructField("column", T.StringType()),
+        T.StructField("tag", T.StringType()),
+        T.StructField("folder", T.StringType()),
+    ]
+)
+
 # Characters Spark escapes in partition directory names, besides control characters.
 _ESCAPED = set('"#%\'*/:=?\\{[]^')
 
@@ -49,36 +61,45 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-def replace_partition(df: DataFrame, table: str, column: str, value, check=None) -> None:
+def versions(spark: SparkSession, table: str) -> dict[tuple[str, str], tuple[int, str | None]]:
+    """Of each replaced tag (column, value): the number of the switch and the folder with its rows, None if it has none."""
+    log = table.rstrip("/") + "/_log"
+    if not path_exists(spark, log):
+        return {}
+    latest = spark.read.schema(LOG_SCHEMA).parquet(log).groupBy("column", "tag").agg(F.max(F.struct("number", "folder")).alias("last"))
+    return {(row["column"], row["tag"]): (row["last"]["number"], row["last"]["folder"]) for row in latest.collect()}
+
+
+def switch_version(spark: SparkSession, table: str, column: str, value, folder: str | None) -> None:
+    """Make readers find the tag's rows in ``folder`` (relative to the table), or none."""
+    number = max((number for number, _ in versions(spark, table).values()), default=0) + 1
+    append_rows(spark.createDataFrame([(number, column, str(value), folder)], LOG_SCHEMA).coalesce(1), table.rstrip("/") + "/_log")
+
+
+def replace_partition(df: DataFrame, table: str, column: str, value, check: Callable[[DataFrame], None] | None = None) -> None:
     """Make ``df`` the whole content of tag ``column = value``; other tags stay.
 
     Creates the table on first use.  ``df`` may or may not carry ``column``.
-    ``check``, if given, is called with the staged rows before they replace
-    the tag; raising there leaves the table unchanged.
+    ``check``, if given, is called with the written rows before readers see
+    them; raising there leaves the table unchanged.
     """
     spark = df.sparkSession
-    rows = df.drop(column) if column in df.columns else df
-    staging = table.rstrip("/") + f"/_staging/{column}-{uuid.uuid4().hex}"
-    rows.write.mode("overwrite").parquet(staging)
+    folder = f"{VERSIONS}/{column}-{uuid.uuid4().hex}"
+    path = f"{table.rstrip('/')}/{folder}"
     try:
-        staged = spark.read.parquet(staging)
+        df.withColumn(column, F.lit(value)).write.parquet(path)
         if check is not None:
-            check(staged)
-        staged.write.mode("overwrite").parquet(partition_dir(table, column, value))
-    finally:
-        delete_path(spark, staging)
-
-
-def empty_partition(spark: SparkSession, table: str, column: str, value, schema: T.StructType) -> None:
-    """Overwrite tag ``column = value`` with zero rows (a static overwrite), leaving other tags."""
-    fields = [f for f in schema.fields if f.name != column]
-    spark.createDataFrame([], T.StructType(fields)).write.mode("overwrite").parquet(partition_dir(table, column, value))
+            check(spark.read.parquet(path))
+    except Exception:
+        delete_path(spark, path)
+        raise
+    switch_version(spark, table, column, value, folder)
 
 
 def drop_partition(spark: SparkSession, table: str, column: str, value) -> None:
     """Remove every row of tag ``column = value``; a tag without rows changes nothing."""
-    if path_exists(spark, partition_dir(table, column, value)):
-        empty_partition(spark, table, column, value, spark.read.parquet(table).schema)
+    if path_exists(spark, partition_dir(table, column, value)) or (column, str(value)) in versions(spark, table):
+        switch_version(spark, table, column, value, None)
 
 
 def append_rows(df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
@@ -89,7 +110,14 @@ def append_rows(df: DataFrame, table: str, partition_by: list[str] | None = None
 
 
 def read_partitioned(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """Read a tag-partitioned table with its declared schema; empty if it does not exist yet."""
+    """Read a tagged table with its declared schema; empty if it does not exist yet."""
     if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table).select(*[f.name for f in schema.fields])
+    names = [f.name for f in schema.fields]
+    rows = spark.read.schema(schema).parquet(table).select(*names)
+    replaced = versions(spark, table)
+    for column in {column for column, _ in replaced}:
+        tags = [tag for own, tag in replaced if own == column]
+        rows = rows.where(F.col(column).isNull() | ~F.col(column).cast("string").isin(tags))
+    folders = [f"{table.rstrip('/')}/{folder}" for _, folder in replaced.values() if folder]
+    return rows.unionByName(spark.read.schema(schema).parquet(*folders).select(*names)) if folders else rows

@@ -75,29 +75,24 @@ def merge_lines(lines: DataFrame, table: str, settings: RunSettings, upto: dt.da
         batch = batch.filter(F.col("loaded_at") > F.lit(state["watermark"]))
     if upto is not None:
         batch = batch.filter(F.col("loaded_at") <= F.lit(upto))
-    batch = eligible_records(batch, settings).persist()
-    try:
-        watermark = batch.agg(F.max("loaded_at")).first()[0]
-        if watermark is None:
-            return read_monthly(spark, table) if state is not None else _empty(spark)
-        renewed = F.when(F.col(MONTH) < F.lit(settings.cutoff), F.col("renewal_units"))
-        new_sums = batch.groupBy(*KEY_COLS, MONTH).agg(
-            F.sum("expiration_units").alias("tot_expiration_units"), F.sum(renewed).alias("tot_renewal_units")
+    # Over all lines, so that a batch without an eligible one is not read again.
+    watermark = batch.agg(F.max("loaded_at")).first()[0]
+    if watermark is None:
+        return read_monthly(spark, table) if state is not None else _empty(spark)
+    renewed = F.when(F.col(MONTH) < F.lit(settings.cutoff), F.col("renewal_units"))
+    sums = eligible_records(batch, settings).groupBy(*KEY_COLS, MONTH).agg(
+        F.sum("expiration_units").alias("tot_expiration_units"), F.sum(renewed).alias("tot_renewal_units")
+    )
+    if state is not None:
+        stored = read_monthly(spark, table).select(*KEY_COLS, MONTH, "tot_expiration_units", "tot_renewal_units")
+        sums = stored.unionByName(sums).groupBy(*KEY_COLS, MONTH).agg(
+            F.sum("tot_expiration_units").alias("tot_expiration_units"), F.sum("tot_renewal_units").alias("tot_renewal_units")
         )
-        if state is not None:
-            stored = read_monthly(spark, table).select(*KEY_COLS, MONTH, "tot_expiration_units", "tot_renewal_units")
-            new_sums = stored.unionByName(new_sums).groupBy(*KEY_COLS, MONTH).agg(
-                F.sum("tot_expiration_units").alias("tot_expiration_units"), F.sum("tot_renewal_units").alias("tot_renewal_units")
-            )
-        version = 1 if state is None else state["version"] + 1
-        finish_monthly(new_sums, settings.cutoff).write.mode("overwrite").parquet(f"{table.rstrip('/')}/v={version}")
-        if state is not None and state["watermark"] > watermark:
-            watermark = state["watermark"]
-        record = spark.createDataFrame([(version, watermark, dt.datetime.now().replace(microsecond=0))], STATE_SCHEMA)
-        append_rows(record, table.rstrip("/") + "/_state")
-        return read_monthly(spark, table)
-    finally:
-        batch.unpersist()
+    version = 1 if state is None else state["version"] + 1
+    finish_monthly(sums, settings.cutoff).write.mode("overwrite").parquet(f"{table.rstrip('/')}/v={version}")
+    record = spark.createDataFrame([(version, watermark, dt.datetime.now().replace(microsecond=0))], STATE_SCHEMA)
+    append_rows(record, table.rstrip("/") + "/_state")
+    return read_monthly(spark, table)
 
 
 def _empty(spark: SparkSession) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from groupcast.operators import micromodels as mm
 from groupcast.operators.boosting import BoostParams
+from groupcast.operators.panel import Panel, add_calendar_months, eligible_records
 from groupcast.plans import feed, patients
 from groupcast.session import scratch_path
-from groupcast.settings import KEY_COLS, MONTH
+from groupcast.settings import KEY_COLS, MONTH, RunSettings
 from groupcast.sources.tables import SCHEMAS, SchemaMismatch, check_schema, read_table
 from tests.conftest import data_dir
 
@@ -22,14 +25,33 @@ def test_schema_check_fails_on_missing_column_or_type(spark):
         check_schema(df.select("PatientId"), SCHEMAS["patient_diagnoses"], "patient_diagnoses")
 
 
-def test_ingest_accepts_plus_rejects_equal_input(spark):
-    folder = data_dir("odd")
-    target = scratch_path(spark, "ingest")
-    clean, quarantine = feed.ingest(read_table(spark, folder, "renewal_records"), target)
-    total = read_table(spark, folder, "renewal_records").count()
-    assert spark.read.parquet(clean).count() + spark.read.parquet(quarantine).count() == total
-    assert spark.read.parquet(clean).filter(F.col("reason").isNotNull()).count() == 0
-    assert spark.read.parquet(quarantine).filter(F.col("reason").isNull()).count() == 0
+@pytest.mark.parametrize("keep", ["true", "reason IS NULL", "reason IS NOT NULL"])
+def test_ingest_accepts_plus_rejects_equal_input(spark, keep):
+    """The whole feed, a clean one and one that is rejected as a whole."""
+    lines = read_table(spark, data_dir("odd"), "renewal_records")
+    lines = lines.withColumn("reason", feed.rejection_reason()).where(keep).drop("reason")
+    clean, quarantine = (spark.read.parquet(path) for path in feed.ingest(lines, scratch_path(spark, "ingest")))
+    assert clean.columns == lines.columns
+    assert clean.count() + quarantine.count() == lines.count()
+    assert quarantine.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_feed_lines_of_a_cutoff_at_the_end_of_a_month(spark):
+    settings = RunSettings(cutoff="2024-03-31", horizon=11)
+    assert add_calendar_months(settings.cutoff, 11) == dt.date(2025, 2, 28)
+    lines = read_table(spark, data_dir("odd"), "renewal_records")
+    assert Panel(lines, [settings]).monthly.agg(F.sum("lines")).first()[0] == eligible_records(lines, settings).count()
+
+
+def test_bound_limits_only_the_fitted_rows_and_packs_score_alike(spark):
+    rows = patients.train_rows(spark, data_dir("sf0.001"), partitions=4)
+    params = BoostParams(rounds=3, max_depth=2)
+    models = mm.train_models(rows, "v", params).cache()
+    bounded = mm.train_models(rows, "v", params, fit_rows=40)
+    assert {(r[0], r[1]) for r in models.select("partition_id", "num_rows").collect()} == {(r[0], r[1]) for r in bounded.select("partition_id", "num_rows").collect()}
+    one, several = mm.score_rows(rows, models), mm.score_rows(rows, models, pack_bytes=1)
+    assert len(mm.model_packs(models, 1)) == 4
+    assert sorted(map(str, one.collect())) == sorted(map(str, several.collect()))
 
 
 def test_dedupe_keeps_one_row_per_record(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from groupcast.plans import patients
@@ -39,6 +40,15 @@ def test_drop_partition_and_missing_tag(spark):
     assert [tuple(r) for r in read_partitioned(spark, table, PRED).collect()] == [("x y", 2, 1, "")]
 
 
+def test_a_failed_write_keeps_the_old_rows(spark):
+    table = scratch_path(spark, "t")
+    replace_partition(_preds(spark, [("a", 1, 0, "")]), table, "job_id", "a")
+    broken = _preds(spark, [("a", 2, 0, "")]).withColumn("PatientId", F.raise_error(F.lit("made to fail")).cast("long"))
+    with pytest.raises(Exception, match="made to fail"):
+        replace_partition(broken, table, "job_id", "a")
+    assert [tuple(r) for r in read_partitioned(spark, table, PRED).collect()] == [("a", 1, 0, "")]
+
+
 def test_missing_table_reads_empty(spark):
     assert read_partitioned(spark, scratch_path(spark, "none"), PRED).count() == 0
 

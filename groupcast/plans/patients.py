@@ -20,7 +20,7 @@ from groupcast.operators import micromodels as mm
 from groupcast.operators.boosting import MODEL_FEATURES, BoostParams
 from groupcast.session import scratch_path
 from groupcast.sources.sinks import read_partitioned, replace_partition
-from groupcast.sources.tables import SCHEMAS, read_table
+from groupcast.sources.tables import SCHEMAS, read_table, scan_query
 
 LABEL = mm.LABEL
 PARTITION = mm.PARTITION
@@ -352,3 +352,58 @@ def score_job(dataset: DataFrame, registry: str, version: str, job_id: str, pred
     spark = dataset.sparkSession
     scored = mm.score_rows(prepared(dataset, partitions, label_required=False), load_models(spark, registry, version))
     return record_predictions(prediction_records(scored, job_id), prediction_table, job_id)
+
+
+def run_from_sql(
+    spark: SparkSession,
+    views: dict[str, DataFrame],
+    training: str,
+    evaluation: str,
+    scoring: str,
+    registry: str,
+    report_table: str,
+    prediction_table: str,
+    version: str,
+    job_id: str,
+    params: BoostParams = BoostParams(),
+) -> DataFrame:
+    """Train, evaluate and score on three datasets that SQL texts define over ``views``; return the job's predictions.
+
+    Replaces only this version in the registry and only this job in the prediction table.
+    """
+    train_job(scan_query(spark, training, views), registry, version, params)
+    evaluate_job(scan_query(spark, evaluation, views), registry, version, report_table)
+    return score_job(scan_query(spark, scoring, views), registry, version, job_id, prediction_table)
+
+
+# -- stored versions and jobs -------------------------------------------------------
+def registry_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored model version: partitions, training rows and last write, counting each partition's latest row."""
+    latest = read_table(spark, folder, "model_registry").groupBy("model_version", PARTITION).agg(F.max(F.struct("written_at", "num_rows")).alias("last"))
+    return latest.groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("partitions"), F.sum("last.num_rows").alias("training_rows"), F.max("last.written_at").alias("written_at")
+    )
+
+
+def prediction_job_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scoring job and data partition: how its predictions compare with the recorded diagnoses.
+
+    A patient with different predictions within a job is a conflict and is not compared.
+    """
+    labels = diagnoses(spark, folder).where(F.col(LABEL).isin(0, 1)).groupBy("PatientId").agg(F.max(LABEL).alias("label"))
+    # A NULL prediction counts as a value of its own.
+    answers = read_table(spark, folder, "prediction_log").groupBy("job_id", "PatientId").agg(
+        F.max(LABEL).alias("answer"), (F.count_distinct(LABEL) + F.max(F.col(LABEL).isNull().cast("int")) > 1).alias("conflict")
+    )
+    compared = answers.join(labels, "PatientId", "left").withColumn("label", F.when(~F.col("conflict"), F.col("label")))
+    said = F.coalesce(F.col("answer") == 1, F.lit(False))
+    counts = mm.assign_partition(compared).groupBy("job_id", PARTITION).agg(
+        F.count(F.lit(1)).alias("patients"),
+        F.count_if("conflict").alias("conflicts"),
+        F.count("label").alias("labelled"),
+        F.count_if(said & (F.col("label") == 1)).alias("true_positives"),
+        F.count_if(said & (F.col("label") == 0)).alias("false_positives"),
+        F.count_if(~said & (F.col("label") == 1)).alias("false_negatives"),
+        F.count_if(~said & (F.col("label") == 0)).alias("true_negatives"),
+    )
+    return counts.withColumn("accuracy", F.try_divide(F.col("true_positives") + F.col("true_negatives"), F.col("labelled")))

@@ -91,6 +91,16 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("json_report", T.StringType()),
         ]
     ),
+    "model_registry": T.StructType(
+        [
+            T.StructField("partition_id", T.StringType()),
+            T.StructField("model_version", T.StringType()),
+            T.StructField("num_rows", T.LongType()),
+            T.StructField("partition_metadata", T.StringType()),
+            T.StructField("model_artefact", T.StringType()),
+            T.StructField("written_at", T.TimestampNTZType()),
+        ]
+    ),
 }
 
 

@@ -17,7 +17,7 @@ import pytest
 
 from groupcast.session import build_session
 
-TABLES = ["renewal_records", "forecast_runs", "budget_output", "patient_features", "patient_diagnoses", "prediction_log"]
+TABLES = ["renewal_records", "forecast_runs", "budget_output", "patient_features", "patient_diagnoses", "prediction_log", "model_registry"]
 
 
 def data_dir(name: str) -> str:

@@ -7,8 +7,6 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from groupcast.settings import KEY_COLS
-
 
 def renewal_rate(renewed: Column, expired: Column) -> Column:
     """Renewed over expired units; 0 when nothing expired; NULL renewals stay NULL.
@@ -41,13 +39,3 @@ def any_null(cols: list[str]) -> Column:
 
 def all_not_null(cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-
-
-def null_safe_join_condition(left, right, cols: list[str]) -> Column:
-    """Equality on every column with NULL equal to NULL."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
-def key_struct(cols: list[str] = KEY_COLS) -> Column:
-    """One comparable value for a ten-key tuple, NULLs equal."""
-    return F.struct(*[F.col(c) for c in cols])

@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 from groupcast.session import checkpoint_root
 
 
-def number_rows(df: DataFrame, order_cols: list[str], group_cols: list[str] | None = None, name: str = "uID") -> DataFrame:
+def number_rows(df: DataFrame, order_cols: list[str], group_cols: list[str] | None = None, name: str = "uID", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order_cols`` order, per group.
 
     Rows must be distinct on ``group_cols + order_cols`` for the numbering to
-    be a rank; NULLs sort first and strings in binary order.
+    be a rank; NULLs sort first and strings in binary order.  ``partitions``
+    fixes the number of partitions of the result, by default Spark's choice.
     """
     group_cols = list(group_cols or [])
     checkpoint_root(df.sparkSession)
     sort_cols = [F.col(c).asc_nulls_first() for c in group_cols + order_cols]
     ordered = (
-        df.repartitionByRange(*sort_cols)
+        df.repartitionByRange(*([partitions] if partitions else []), *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())

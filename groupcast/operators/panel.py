@@ -1,23 +1,22 @@
 """The renewal panel: from feed lines to gap-free monthly rate series.
 
 The panel is built for one or several budget cases at once.  The feed is
-scanned and rolled up to (series key, month) a single time; every case is
-then derived from that small monthly table, so forecasting many cases costs
-one pass over the raw data.  Each case keeps its own cutoff, horizon and
-validation settings, and every later frame carries ``BudgetCase``.
+scanned and rolled up to one row per series key, holding the key's months, a
+single time; every case is then derived from those rows, so forecasting many
+cases costs one pass over the raw data.  Each case keeps its own cutoff,
+horizon and validation settings, and every later frame carries ``BudgetCase``.
 
-Stages and the frames they produce:
+A series stays one row up to the published forecast: its history, its filled
+rates and the expirations that its forecast applies to are all arrays of that
+row, so no later stage joins on the ten keys.
 
-``monthly``   one row per case, ten keys and month: summed expirations and
-              renewals (renewals hidden from the cutoff on), ``hist_cnt``,
-              ``historial_period``, ``st_date`` and the number of feed
-              ``lines`` rolled into the row.
+``series``    one row per case and distinct key, numbered ``uID`` 1..N, with
+              its ``months``; written to the checkpoint folder.
 ``bounds``    one row per case: first axis month, last history index.
-``axis``      one row per case and month index ``t``.
-``series``    one row per case and distinct key, numbered ``uID`` 1..N.
-``history``   observed history months of series without NULL keys.
-``arrays``    one row per case and series: the gap-filled rates as an array
-              ordered by ``t``; the long ``dense`` view is its explosion.
+``arrays``    the series with history and no NULL keys: gap-filled rates
+              ordered by ``t``, and the months ahead that have expirations.
+
+``monthly``, ``axis``, ``history`` and ``dense`` are long views of these.
 """
 
 from __future__ import annotations
@@ -27,13 +26,12 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from groupcast.functions.columns import all_not_null, null_safe_join_condition, renewal_rate
+from groupcast.functions.columns import all_not_null, renewal_rate
 from groupcast.operators.numbering import number_rows
-from groupcast.session import checkpoint_root
 from groupcast.settings import KEY_COLS, MONTH, RunSettings
 
 CASE = "BudgetCase"
@@ -100,46 +98,37 @@ class Panel:
     def params(self) -> DataFrame:
         return params_frame(self.spark, self.settings)
 
-    # -- monthly totals ---------------------------------------------------
+    # -- one row per series -----------------------------------------------
     @cached_property
-    def monthly(self) -> DataFrame:
-        """Monthly totals per case, key and month, with ``st_date``.
+    def series(self) -> DataFrame:
+        """Every distinct key per case, numbered in key order, with ``hist_cnt`` and its ``months``.
 
-        The totals are materialised once in the checkpoint folder: every later
+        The numbering keeps its rows in the checkpoint folder: every later
         stage reads them, so the feed is scanned a single time and the lineage
-        to the raw lines is cut.  The earliest month per case is then taken
-        from that small table, not from the feed again.
+        to the raw lines is cut.  The partition count is explicit because
+        model fits follow, which must not be coalesced into a few tasks just
+        because the rows are small.
         """
-        checkpoint_root(self.spark)
-        base = self.monthly_plan.checkpoint(eager=True)
-        starts = base.groupBy(CASE).agg(F.min(MONTH).alias("st_date"))
-        # One row per case, broadcast back.
-        return base.join(F.broadcast(starts), CASE).select(
-            CASE,
-            *KEY_COLS,
-            MONTH,
-            "tot_expiration_units",
-            "tot_renewal_units",
-            "hist_cnt",
-            "st_date",
-            "historial_period",
-            "lines",
-        )
+        return number_rows(self.series_plan, KEY_COLS, [CASE], name="uID", partitions=self.series_partitions)
 
     @cached_property
-    def monthly_plan(self) -> DataFrame:
-        """Monthly expiration and renewal totals per case, key and month, without ``st_date`` (lazy).
+    def series_plan(self) -> DataFrame:
+        """``series`` before the numbering (lazy).
 
-        One scan of the feed: a map-side partial sum per (key, month), one
-        shuffle, then each row is copied to every case whose window holds it.
+        One scan of the feed and a map-side partial sum per (key, month).  A
+        key's months are bounded by the calendar span, never by the number of
+        feed lines.  Each key is copied to every case whose window holds one of
+        its months.
         """
         latest_end = max(add_calendar_months(s.cutoff, s.horizon) for s in self.settings)
         lines = self.records.filter((F.col(MONTH) < F.lit(latest_end)) & line_filter())
         totals = lines.groupBy(*KEY_COLS, MONTH).agg(
             F.sum("expiration_units").alias("tot_expiration_units"),
-            F.sum("renewal_units").alias("_renewed"),
+            F.sum("renewal_units").alias("tot_renewal_units"),
             F.count(F.lit(1)).alias("lines"),
         )
+        month = F.struct(MONTH, "tot_expiration_units", "tot_renewal_units", "lines")
+        per_key = totals.groupBy(*KEY_COLS).agg(F.sort_array(F.collect_list(month)).alias("_all"))
         cases = F.array(
             *[
                 F.struct(
@@ -150,36 +139,62 @@ class Panel:
                 for s in self.settings
             ]
         )
-        # Each monthly row belongs to every case whose window contains its month.
-        per_case = totals.withColumn("_case", F.explode(F.filter(cases, lambda c: F.col(MONTH) < c["end"])))
-        hist = F.col(MONTH) < F.col("_case.cutoff")
-        per_case = per_case.select(
+
+        def as_seen(m):
+            """A month as the case sees it: renewals hidden from the cutoff on."""
+            hist = m[MONTH] < F.col("_case.cutoff")
+            return F.struct(
+                m[MONTH].alias(MONTH),
+                m["tot_expiration_units"].alias("tot_expiration_units"),
+                F.when(hist, m["tot_renewal_units"]).alias("tot_renewal_units"),
+                hist.cast("int").alias("historial_period"),
+                m["lines"].alias("lines"),
+            )
+
+        per_case = per_key.withColumn("_case", F.explode(cases)).select(
             F.col("_case.case").alias(CASE),
             *KEY_COLS,
+            F.transform(F.filter("_all", lambda m: m[MONTH] < F.col("_case.end")), as_seen).alias("months"),
+        )
+        hist_cnt = F.nullif(F.size(_history("months")), F.lit(0)).cast("bigint")
+        return per_case.filter(F.size("months") > 0).withColumn("hist_cnt", hist_cnt)
+
+    @cached_property
+    def _spans(self) -> DataFrame:
+        """Per case: earliest month, first and last history month."""
+        months = _history("months").getField(MONTH)
+        return self.series.groupBy(CASE).agg(
+            F.min(F.array_min(F.col("months").getField(MONTH))).alias("st_date"),
+            F.min(F.array_min(months)).alias("_first"),
+            F.max(F.array_max(months)).alias("_last"),
+        )
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        """Monthly totals per case, key and month, with the case's earliest month ``st_date``."""
+        rows = self.series.select(CASE, *KEY_COLS, "hist_cnt", F.inline("months"))
+        # One row per case, broadcast.
+        return rows.join(F.broadcast(self._spans.select(CASE, "st_date")), CASE).select(
+            CASE,
+            *KEY_COLS,
             MONTH,
             "tot_expiration_units",
-            F.when(hist, F.col("_renewed")).alias("tot_renewal_units"),
-            hist.cast("int").alias("historial_period"),
+            "tot_renewal_units",
+            "hist_cnt",
+            "st_date",
+            "historial_period",
             "lines",
         )
-        by_key = Window.partitionBy(CASE, *KEY_COLS)
-        hist_cnt = F.sum(F.when(F.col("historial_period") == 1, F.lit(1))).over(by_key).cast("bigint")
-        return per_case.withColumn("hist_cnt", hist_cnt)
 
     # -- month axis -------------------------------------------------------
     @cached_property
     def bounds(self) -> DataFrame:
         """Per case: first axis month, last history index and case parameters."""
-        observed = (
-            self.monthly.filter(F.col("historial_period") == 1)
-            .groupBy(CASE)
-            .agg(F.min(MONTH).alias("_first"), F.max(MONTH).alias("_last"))
-        )
         start = F.when(F.dayofmonth("_first") == 1, F.col("_first")).otherwise(
             F.add_months(F.trunc("_first", "month"), 1)
         )
         last = F.trunc("_last", "month")
-        bounds = observed.select(
+        bounds = self._spans.select(
             CASE,
             start.alias("axis_start"),
             (F.months_between(last, start) + 1).cast("int").alias("act_max_t"),
@@ -197,38 +212,44 @@ class Panel:
             "act_max_t",
         )
 
-    # -- series numbering -------------------------------------------------
-    @cached_property
-    def series(self) -> DataFrame:
-        """Every distinct key of ``monthly`` per case, numbered in key order."""
-        keys = self.monthly.select(CASE, *KEY_COLS, "hist_cnt").distinct()
-        return number_rows(keys, KEY_COLS, [CASE], name="uID")
-
+    # -- history and dense series ------------------------------------------
     @cached_property
-    def monthly_numbered(self) -> DataFrame:
-        """``monthly`` with each row's ``uID``; the only join on the ten keys."""
-        m = self.monthly.alias("m")
-        s = self.series.select(CASE, *KEY_COLS, "uID").alias("s")
-        cond = (F.col(f"m.{CASE}") == F.col(f"s.{CASE}")) & null_safe_join_condition(m, s, KEY_COLS)
-        return m.join(s, cond).select("m.*", F.col("s.uID"))
+    def _observed(self) -> DataFrame:
+        """Series without NULL keys that have history on the axis, which holds first days of months only."""
+
+        def index(m):
+            return (F.months_between(m[MONTH], F.col("axis_start")) + 1).cast("int")
+
+        def with_rate(m):
+            return F.struct(
+                m[MONTH].alias(MONTH),
+                index(m).alias("t"),
+                m["tot_expiration_units"].alias("tot_expiration_units"),
+                m["tot_renewal_units"].alias("tot_renewal_units"),
+                renewal_rate(m["tot_renewal_units"], m["tot_expiration_units"]).alias("renewal_rate"),
+            )
+
+        def ahead(m):
+            return F.struct(
+                m[MONTH].alias(MONTH),
+                (index(m) - F.col("act_max_t") - 1).alias("step"),
+                m["tot_expiration_units"].alias("expiries"),
+            )
+
+        on_axis = F.filter("months", lambda m: F.dayofmonth(m[MONTH]) == 1)
+        rows = self.series.filter(all_not_null(KEY_COLS)).join(F.broadcast(self.bounds), CASE)
+        return (
+            rows.withColumn("observed", F.transform(_history(on_axis), with_rate))
+            .withColumn("upcoming", F.filter(F.transform(on_axis, ahead), lambda m: m["step"].between(0, F.col("horizon") - 1)))
+            .filter(F.size("observed") > 0)
+            .drop("months")
+        )
 
-    # -- history and dense series ------------------------------------------
     @cached_property
     def history(self) -> DataFrame:
         """Observed history months on the axis, for keys without NULLs."""
-        axis = self.axis.select(CASE, MONTH, "t")
-        # The axis has one row per case and calendar month: bounded by the span of the data.
-        hist = self.monthly_numbered.filter((F.col("historial_period") == 1) & all_not_null(KEY_COLS))
-        return hist.join(F.broadcast(axis), [CASE, MONTH]).select(
-            CASE,
-            *KEY_COLS,
-            MONTH,
-            "uID",
-            "t",
-            "tot_expiration_units",
-            "tot_renewal_units",
-            renewal_rate(F.col("tot_renewal_units"), F.col("tot_expiration_units")).alias("renewal_rate"),
-            "hist_cnt",
+        return self._observed.select(CASE, *KEY_COLS, "uID", "hist_cnt", F.inline("observed")).select(
+            CASE, *KEY_COLS, MONTH, "uID", "t", "tot_expiration_units", "tot_renewal_units", "renewal_rate", "hist_cnt"
         )
 
     @cached_property
@@ -236,32 +257,34 @@ class Panel:
         """One row per case and series: gap-filled rates ``ys`` from the first observed
         month through the last history month; a missing month or NULL rate is 0.
 
-        A series has at most one value per axis month, so the collected array
-        is bounded by the calendar span, never by the number of feed lines.
+        ``upcoming`` holds the horizon months with expirations: month, 0-based
+        forecast ``step`` and ``expiries``.
         """
-        # Hash-partition by series with an explicit count: the per-series
-        # stages that follow run Python model fits, which must not be
-        # coalesced into a few tasks just because the rows are small.
-        per_series = self.history.repartition(self.series_partitions, CASE, "uID").groupBy(CASE, "uID").agg(
-            F.min("t").alias("first_t"),
-            F.map_from_entries(F.collect_list(F.struct("t", "renewal_rate"))).alias("_rates"),
-            F.max("hist_cnt").alias("hist_cnt"),
-            F.count(F.lit(1)).alias("observed_months"),
-            F.min(MONTH).alias("first_month"),
-            F.max(MONTH).alias("last_month"),
-            F.sum(F.when(F.col("tot_expiration_units") <= 0, 1).otherwise(0)).alias("zero_expiry_months"),
-            F.sum(F.when(F.col("renewal_rate") > 1, 1).otherwise(0)).alias("rate_above_1_months"),
-        )
-        bounds = self.bounds.select(CASE, "axis_start", "act_max_t", "horizon", "valid_months", "min_length", "lookback", "run_ts")
-        filled = F.transform(
-            F.sequence(F.col("first_t"), F.col("act_max_t")),
-            lambda t: F.coalesce(F.element_at(F.col("_rates"), t), F.lit(0.0)),
-        )
-        return (
-            per_series.join(F.broadcast(bounds), CASE)
-            .withColumn("ys", filled)
-            .withColumn("n", F.size("ys").cast("bigint"))
-            .drop("_rates")
+
+        def with_gap(m, i):
+            """A month's rate, followed by a zero for each month missing after it."""
+            following = F.coalesce(F.get("observed", i + 1)["t"], F.col("act_max_t") + 1)
+            return F.concat(F.array(F.coalesce(m["renewal_rate"], F.lit(0.0))), F.array_repeat(F.lit(0.0), following - m["t"] - 1))
+
+        def months_where(test):
+            return F.size(F.filter("observed", test))
+
+        first_t = F.col("observed")[0]["t"]
+        return self._observed.select(
+            CASE,
+            "uID",
+            *KEY_COLS,
+            "hist_cnt",
+            first_t.alias("first_t"),
+            F.flatten(F.transform("observed", with_gap)).alias("ys"),
+            (F.col("act_max_t") - first_t + 1).cast("bigint").alias("n"),
+            F.size("observed").alias("observed_months"),
+            F.col("observed")[0][MONTH].alias("first_month"),
+            F.array_max(F.col("observed").getField(MONTH)).alias("last_month"),
+            months_where(lambda m: m["tot_expiration_units"] <= 0).alias("zero_expiry_months"),
+            months_where(lambda m: m["renewal_rate"] > 1).alias("rate_above_1_months"),
+            "upcoming",
+            *["axis_start", "act_max_t", "horizon", "valid_months", "min_length", "lookback", "run_ts"],
         )
 
     @cached_property
@@ -288,6 +311,11 @@ class Panel:
         return self.arrays.filter(F.col("n") >= F.col("min_length"))
 
 
+def _history(months: "str | F.Column") -> "F.Column":
+    """Those of a series' months that lie before the cutoff."""
+    return F.filter(months, lambda m: m["historial_period"] == 1)
+
+
 def add_calendar_months(date: dt.date, months: int) -> dt.date:
     """``date`` moved by whole months, to the month's last day if it is shorter, like SQL's ``add_months``."""
     year, month = divmod(date.year * 12 + date.month - 1 + months, 12)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groupcast.functions.columns import valid_rate
-from groupcast.operators.panel import CASE, Panel
+from groupcast.operators.panel import CASE
 from groupcast.settings import KEY_COLS, MONTH
 
 ROUNDING = 12
@@ -71,50 +71,22 @@ def trailing_rates(arrays: DataFrame) -> DataFrame:
     return arrays.select(CASE, "uID", mean.alias("mean_rate")).withColumn("valid_rate", valid_rate(F.col("mean_rate")))
 
 
-def horizon_points(series_rows: DataFrame, rates: Column, extra: list[Column] | None = None) -> DataFrame:
-    """Explode a per-series rate array into (case, uID, t, month, rate) rows after the last history month."""
-    base = series_rows.select(
-        CASE, "uID", "act_max_t", "axis_start", "run_ts", *(extra or []), F.posexplode(rates).alias("_h", "_rate")
-    )
-    t = F.col("act_max_t") + F.col("_h") + 1
-    return base.select(
-        CASE,
-        "uID",
-        t.cast("int").alias("t"),
-        F.add_months("axis_start", t - 1).alias(MONTH),
-        F.col("_rate").alias("prediction"),
-        "run_ts",
-        *[c for c in base.columns if c not in (CASE, "uID", "act_max_t", "axis_start", "run_ts", "_h", "_rate")],
-    )
-
+def publish_rows(series: DataFrame, rates: Column, extra: list[Column] | None = None) -> DataFrame:
+    """Turn each series' predicted ``rates``, one per forecast month, into published units.
 
-def publish_rows(points: DataFrame, panel: Panel, keep: list[str] | None = None) -> DataFrame:
-    """Turn predicted rates into published units.
-
-    A point is kept only where the monthly table has a row for the series'
-    keys and that month; its expirations are the expiries.  The rate is kept
-    if inside [0, 1], else 0, and Renewal = rate x expiries, not rounded.
+    Only months for which the series has expirations are published.  The rate
+    is kept if inside [0, 1], else 0, and Renewal = rate x expiries, not rounded.
     """
-    keep = keep or []
-    # Only horizon months can match; pruning the monthly side before the join
-    # keeps the shuffle to roughly horizon / history of the monthly table.
-    bounds = panel.bounds.select(
-        CASE,
-        F.add_months("axis_start", F.col("act_max_t")).alias("_from"),
-        F.add_months("axis_start", F.col("act_max_t") + F.col("horizon") - 1).alias("_to"),
-    )
-    monthly = (
-        panel.monthly_numbered.join(F.broadcast(bounds), CASE)
-        .filter(F.col(MONTH).between(F.col("_from"), F.col("_to")))
-        .select(CASE, "uID", MONTH, *KEY_COLS, F.col("tot_expiration_units").alias("expiries"))
-    )
-    joined = points.join(monthly, [CASE, "uID", MONTH])
-    rate = valid_rate(F.col("prediction"))
-    return joined.select(
+    # The rates are a column of their own before the explosion, so that they are computed once per series.
+    rows = series.select(CASE, "uID", *KEY_COLS, "run_ts", "upcoming", rates.alias("_rates"), *(extra or []))
+    kept = [c for c in rows.columns if c != "upcoming"]
+    points = rows.select(*kept, F.inline("upcoming"))
+    rate = valid_rate(F.get("_rates", F.col("step")))
+    return points.select(
         *KEY_COLS,
         MONTH,
         F.col("uID").cast("int").alias("uID"),
-        *keep,
+        *kept[kept.index("_rates") + 1 :],
         F.lit(1).alias("isPrimaryProduct"),
         F.lit(0).alias("isFreeRevenue"),
         rate.alias("Renewal_rate"),

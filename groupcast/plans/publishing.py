@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from groupcast.operators.panel import CASE, Panel
-from groupcast.operators.selection import publish_rows
 from groupcast.plans.renewal import (
     PUBLISHED_COLS,
     fitted_table,
-    forecast_points,
     forecast_rows,
+    forecast_units,
     ranking_table,
     stage_counts,
     standin_table,
@@ -168,7 +167,7 @@ def run_forecast(
     fits = (fitted_table(panel) if fitted else standin_table(panel)).checkpoint(eager=True)
     case = settings.budget_case
     replace_partition(ranking_table(fits), scores_table, CASE, case)
-    rows = publish_rows(forecast_points(fits), panel).select(*PUBLISHED_COLS)
+    rows = forecast_units(fits).select(*PUBLISHED_COLS)
     publish_cases(rows, published_table, [case])
     published = read_published(spark, published_table).filter(F.col(CASE) == case)
     audit = stage_counts(panel, published)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from groupcast.functions.columns import any_null
 from groupcast.operators.fitting import fitted_fits
 from groupcast.operators.panel import CASE, Panel, eligible_records as _eligible
-from groupcast.operators.selection import champion, horizon_points, publish_rows, trailing_mean, trailing_rates, with_ranks
+from groupcast.operators.selection import champion, publish_rows, trailing_mean, trailing_rates, with_ranks
 from groupcast.operators.standins import standin_fits
 from groupcast.settings import FITTED_MODELS, KEY_COLS, MONTH, RunSettings
 from groupcast.sources.tables import read_table
@@ -96,15 +96,14 @@ def trailing_mean_rates(spark: SparkSession, folder: str, settings: RunSettings
     return trailing_rates(panel_for(spark, folder, settings).arrays).drop(CASE)
 
 
-def _fallback_points(p: Panel) -> DataFrame:
-    rate = trailing_mean(F.col("ys"), F.col("lookback"))
-    return horizon_points(p.arrays, F.array_repeat(rate, F.col("horizon")))
+def _trailing_mean_steps() -> F.Column:
+    """The trailing mean rate for every forecast month."""
+    return F.array_repeat(trailing_mean(F.col("ys"), F.col("lookback")), F.col("horizon"))
 
 
 def trailing_mean_forecast(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
     """Expected renewals per series and forecast month from every series' trailing mean rate."""
-    p = panel_for(spark, folder, settings)
-    return publish_rows(_fallback_points(p), p).select(*PUBLISHED_COLS)
+    return publish_rows(panel_for(spark, folder, settings).arrays, _trailing_mean_steps()).select(*PUBLISHED_COLS)
 
 
 # -- competing forecasters -----------------------------------------------
@@ -186,37 +185,33 @@ def champion_counts(spark: SparkSession, folder: str, settings: RunSettings | No
     )
 
 
-def forecast_points(series_fits: DataFrame) -> DataFrame:
-    """Champion points where a series has a finite score, trailing-mean points otherwise.
+def forecast_units(series_fits: DataFrame) -> DataFrame:
+    """Published rows of the champion where a series has a finite score, of the trailing mean otherwise.
 
     ``series_fits`` holds every series row of the panel with its ``fits``
     (NULL for series below the gate), so the choice is row-local.
+    ``ModelName`` is the champion's, NULL for the trailing mean.
     """
-    all_series = series_fits
-    best = champion(F.col("fits"))
-    fallback = F.array_repeat(trailing_mean(F.col("ys"), F.col("lookback")), F.col("horizon"))
-    rates = F.when(best.isNotNull(), best["fc"]).otherwise(fallback)
-    return horizon_points(all_series, rates, extra=[best["model"].alias("ModelName")])
+    best = F.col("_best")
+    rates = F.when(best.isNotNull(), best["fc"]).otherwise(_trailing_mean_steps())
+    return publish_rows(series_fits.withColumn("_best", champion(F.col("fits"))), rates, [best["model"].alias("ModelName")])
 
 
 def champion_forecast(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
     """Published units of each series' winning stand-in over the horizon."""
-    p = panel_for(spark, folder, settings)
-    rows = publish_rows(forecast_points(standin_table(p)), p, keep=["ModelName"])
+    rows = forecast_rows(panel_for(spark, folder, settings), fitted=False)
     return rows.filter(F.col("ModelName").isNotNull()).select(*PUBLISHED_COLS[:12], "ModelName", *PUBLISHED_COLS[12:])
 
 
 def fallback_forecast(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
     """Trailing-mean rows for series with filled history but no champion."""
-    p = panel_for(spark, folder, settings)
-    rows = publish_rows(forecast_points(standin_table(p)), p, keep=["ModelName"])
+    rows = forecast_rows(panel_for(spark, folder, settings), fitted=False)
     return rows.filter(F.col("ModelName").isNull()).select(*PUBLISHED_COLS)
 
 
 def forecast_rows(p: Panel, fitted: bool) -> DataFrame:
     """Champion plus fallback rows for every case of the panel, ``ModelName`` kept."""
-    fits = fitted_table(p) if fitted else standin_table(p)
-    return publish_rows(forecast_points(fits), p, keep=["ModelName"])
+    return forecast_units(fitted_table(p) if fitted else standin_table(p))
 
 
 def renewal_forecast_standins(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
@@ -288,28 +283,34 @@ def series_profile(spark: SparkSession, folder: str, settings: RunSettings | Non
 
 
 def stage_counts(p: Panel, published: DataFrame) -> DataFrame:
-    """Rows and series at each forecast stage.
+    """Rows and series at each forecast stage of a panel with one case.
 
-    Eligible lines are counted from the monthly table, which records how many
-    feed lines each row rolls up, so the audit does not read the feed again.
+    Everything up to the modelled series is summed from the rows that hold a
+    series each, which know their feed lines and months; only the published
+    rows are counted themselves.
     """
-    keys = F.struct(*KEY_COLS)
 
-    def count(stage: str, df: DataFrame, series, rows=None) -> DataFrame:
-        return df.agg(
-            (rows if rows is not None else F.count(F.lit(1))).cast("bigint").alias("rows"),
-            (F.count_distinct(series) if series is not None else F.lit(None)).cast("bigint").alias("series"),
-        ).select(F.lit(stage).alias("stage"), "rows", "series")
+    def stages(df: DataFrame, **counts) -> DataFrame:
+        """One row per stage from a single aggregation of ``df``; each stage has its (rows, series)."""
+        sums = df.agg(*[F.coalesce(c.cast("bigint"), F.lit(0)).alias(f"{name}_{i}") for name, pair in counts.items() for i, c in enumerate(pair)])
+        rows = [F.struct(F.lit(name).alias("stage"), F.col(f"{name}_0").alias("rows"), F.col(f"{name}_1").alias("series")) for name in counts]
+        return sums.select(F.inline(F.array(*rows)))
 
+    each = F.count(F.lit(1))
+    lines = F.aggregate(F.col("months").getField("lines"), F.lit(0).cast("bigint"), lambda total, n: total + n)
+    axis = p.bounds.agg(F.coalesce(F.sum(F.col("act_max_t") + F.col("horizon")), F.lit(0)).cast("bigint").alias("rows"))
     return (
-        count("eligible", p.monthly, keys, rows=F.coalesce(F.sum("lines"), F.lit(0)))
-        .unionByName(count("monthly", p.monthly, keys))
-        .unionByName(count("axis", p.axis, None))
-        .unionByName(count("series", p.series, F.col("uID")))
-        .unionByName(count("history", p.history, F.col("uID")))
-        .unionByName(count("dense", p.dense, F.col("uID")))
-        .unionByName(count("modelled", p.dense.filter("gated"), F.col("uID")))
-        .unionByName(count("published", published, F.col("uID")))
+        stages(p.series, eligible=(F.sum(lines), each), monthly=(F.sum(F.size("months")), each), series=(each, each))
+        .unionByName(axis.select(F.lit("axis").alias("stage"), "rows", F.lit(None).cast("bigint").alias("series")))
+        .unionByName(
+            stages(
+                p.arrays,
+                history=(F.sum("observed_months"), each),
+                dense=(F.sum("n"), each),
+                modelled=(F.sum(F.when(_gated(), F.col("n"))), F.count_if(_gated())),
+            )
+        )
+        .unionByName(stages(published, published=(each, F.count_distinct("uID"))))
     )
 
 
@@ -322,14 +323,13 @@ def stage_audit(spark: SparkSession, folder: str, settings: RunSettings | None =
 def lost_series_report(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
     """Series keys that get no forecast, with the first reason that explains it."""
     p = panel_for(spark, folder, settings)
-    published = forecast_rows(p, fitted=False).select(CASE, "uID").distinct()
-    lost = p.series.join(published, [CASE, "uID"], "left_anti")
-    with_history = p.arrays.select(CASE, "uID", F.lit(True).alias("_dense"))
-    lost = lost.join(with_history, [CASE, "uID"], "left")
+    # Every series with history gets a rate for each forecast month, so it is published if a month has expirations.
+    known = p.arrays.select(CASE, "uID", (F.size("upcoming") > 0).alias("_published"))
+    lost = p.series.join(known, [CASE, "uID"], "left").filter(~F.coalesce("_published", F.lit(False)))
     reason = (
         F.when(any_null(KEY_COLS), "null_key")
         .when(F.col("hist_cnt").isNull(), "no_history")
-        .when(F.col("_dense").isNull(), "off_month_history")
+        .when(F.col("_published").isNull(), "off_month_history")
         .otherwise("no_expiries")
     )
     return lost.select(*KEY_COLS, F.col("uID").cast("int").alias("uID"), reason.alias("reason"))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from groupcast.operators import micromodels as mm
 from groupcast.operators.panel import Panel
-from groupcast.operators.selection import champion, publish_rows, with_ranks
-from groupcast.plans.renewal import forecast_points
+from groupcast.operators.selection import champion, with_ranks
+from groupcast.plans.renewal import forecast_units
 from groupcast.settings import RunSettings
 from tests.builders import feed_rows, month
 
@@ -81,7 +81,7 @@ def test_published_rows(panel):
             )
         )),
     )
-    rows = publish_rows(forecast_points(fits), panel).collect()
+    rows = forecast_units(fits).collect()
     got = {(r["PnL_Line"], r["Renewal_Month"]): round(r["Renewal"], 9) for r in rows}
     assert got == {
         ("A", month(2024, 4)): 160.0,

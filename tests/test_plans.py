@@ -25,7 +25,7 @@ def _tree(plan: str) -> list[str]:
 
 
 def test_feed_is_scanned_once_with_pushed_filters_and_pruned_columns(spark):
-    plan = _plan(Panel(read_table(spark, data_dir("sf0.001"), "renewal_records"), [RunSettings()]).monthly_plan)
+    plan = _plan(Panel(read_table(spark, data_dir("sf0.001"), "renewal_records"), [RunSettings()]).series_plan)
     assert sum("Scan parquet" in line for line in _tree(plan)) == 1
     assert "LessThan(Renewal_Month,2025-04-01)" in plan and "EqualTo(IsPrimaryProduct,1)" in plan
     scan_schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
@@ -42,10 +42,12 @@ def test_feed_aggregations_combine_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
-def test_forecast_plan_has_no_cartesian_or_nested_loop_join(spark):
+def test_forecast_joins_only_small_tables_and_never_on_the_series_keys(spark):
     panel = Panel(read_table(spark, data_dir("sf0.001"), "renewal_records"), [RunSettings()])
     plan = _plan(forecast_rows(panel, fitted=False))
-    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "SortMergeJoin" not in plan
+    join_keys = [line for line in plan.splitlines() if line.startswith(("Left keys", "Right keys"))]
+    assert join_keys and not any("PnL_Line" in line for line in join_keys)
 
 
 def test_eligible_lines_are_a_pushed_down_filter(spark):

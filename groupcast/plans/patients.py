@@ -85,15 +85,16 @@ def class_balance(spark: SparkSession, folder: str) -> DataFrame:
 def feature_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition and model feature: rows, NULLs and zeros standing for 'not measured'."""
     rows = mm.assign_partition(features(spark, folder))
-    long = rows.select(
-        PARTITION,
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v")) for f in MODEL_FEATURES])).alias("x"),
-    )
-    agg = long.groupBy(PARTITION, F.col("x.feature").alias("feature")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.col("x.v").isNull(), 1).otherwise(0)).cast("bigint").alias("nulls"),
-        F.sum(F.when(F.col("x.v") == 0, 1).otherwise(0)).cast("bigint").alias("zeros"),
-    )
+    counts = [
+        F.struct(
+            F.lit(f).alias("feature"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col(f).isNull()).alias("nulls"),
+            F.count_if(F.col(f) == 0).alias("zeros"),
+        )
+        for f in MODEL_FEATURES
+    ]
+    agg = rows.groupBy(PARTITION).agg(F.array(*counts).alias("counts")).select(PARTITION, F.inline("counts"))
     return agg.withColumn("zero_share", F.col("zeros") / F.col("rows"))
 
 

@@ -229,24 +229,24 @@ def renewal_forecast(spark: SparkSession, folder: str, settings: RunSettings | N
     return forecast_rows(panel_for(spark, folder, settings), fitted=True).select(*PUBLISHED_COLS)
 
 
-def _single_model(spark: SparkSession, folder: str, model: str, settings: RunSettings | None) -> DataFrame:
-    p = panel_for(spark, folder, settings)
+def single_model_fits(p: Panel, model: str) -> DataFrame:
+    """One fitted forecaster's holdout RMSE and forecast points per gated series; a failed fit has only its NULL RMSE."""
     return long_fits(fitted_table(p, [model]), "model", "t").select("uID", "kind", "t", "value")
 
 
 def forecast_arima(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
     """Automatic ARIMA per gated series: holdout RMSE and horizon forecast."""
-    return _single_model(spark, folder, "ARIMA", settings)
+    return single_model_fits(panel_for(spark, folder, settings), "ARIMA")
 
 
 def forecast_additive(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
     """Additive trend plus yearly seasonality per gated series: holdout RMSE and horizon forecast."""
-    return _single_model(spark, folder, "Prophet", settings)
+    return single_model_fits(panel_for(spark, folder, settings), "Prophet")
 
 
 def forecast_theta(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
     """Optimised Theta per gated series: holdout RMSE and horizon forecast."""
-    return _single_model(spark, folder, "Theta", settings)
+    return single_model_fits(panel_for(spark, folder, settings), "Theta")
 
 
 # -- reports on the panel ------------------------------------------------

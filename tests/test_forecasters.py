@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from groupcast.operators import forecasters as fc
 from groupcast.operators.fitting import fit_one
+from groupcast.operators.panel import Panel
+from groupcast.plans.renewal import forecast_rows, single_model_fits
+from groupcast.settings import RunSettings
+from groupcast.sources.tables import read_table
+from tests.builders import feed_rows
+from tests.conftest import data_dir
 
 MODELS = ["ARIMA", "Prophet", "Theta"]
 
@@ -88,3 +98,30 @@ def test_zero_filled_and_noisy_series_give_finite_forecasts(model):
         rmse, status, points = fit_one(model, y, 3, 12)
         if status == "ok":
             assert np.isfinite(rmse) and rmse >= 0 and len(points) == 12 and np.all(np.isfinite(points))
+
+
+@pytest.mark.parametrize("model", MODELS)
+def test_each_gated_series_gets_one_score_and_a_finite_point_per_forecast_month(spark, model):
+    lines = read_table(spark, data_dir("sf0.001"), "renewal_records")
+    panel = Panel(lines, [RunSettings()])
+    gated = {r["uID"]: r["act_max_t"] for r in panel.modelled.select("uID", "act_max_t").collect()}
+    rows = single_model_fits(panel, model).collect()
+    assert sorted(r["uID"] for r in rows if r["kind"] == "RMSE") == sorted(gated)
+    points = [(r["uID"], r["t"]) for r in rows if r["kind"] == "point"]
+    assert sorted(points) == sorted((uid, last + step) for uid, last in gated.items() for step in range(1, 13))
+    assert all(math.isfinite(r["value"]) for r in rows)
+    # The order in which lines arrive changes nothing.
+    shuffled = single_model_fits(Panel(lines.repartition(5).orderBy(F.xxhash64("record_id")), [RunSettings()]), model).collect()
+    assert sorted(map(str, rows)) == sorted(map(str, shuffled))
+
+
+def test_series_that_cannot_be_fitted_has_only_an_empty_score(spark):
+    """Two made-up series of twelve months; the rates of B are too large for ARIMA's DECIMAL(7,3) input."""
+    months = [dt.date(2023, 4 + k, 1) if k < 9 else dt.date(2024, k - 8, 1) for k in range(12)]
+    lines = [dict(PnL_Line=line, month=m, exp=1, ren=ren) for line, ren in (("A", 1), ("B", 20000)) for m in months]
+    lines += [dict(PnL_Line=line, month=dt.date(2024, 4, 1), exp=10) for line in "AB"]
+    panel = Panel(feed_rows(spark, lines), [RunSettings()])
+    rows = single_model_fits(panel, "ARIMA").collect()
+    assert [(r["kind"], r["t"], r["value"]) for r in rows if r["uID"] == 2] == [("RMSE", None, None)]
+    assert len([r for r in rows if r["uID"] == 1]) == 13
+    assert {r["PnL_Line"] for r in forecast_rows(panel, fitted=True).collect()} == {"A", "B"}

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from groupcast.functions.columns import all_not_null, renewal_rate
 from groupcast.operators.numbering import number_rows
+from groupcast.session import checkpoint_root
 from groupcast.settings import KEY_COLS, MONTH, RunSettings
 
 CASE = "BudgetCase"
@@ -103,13 +104,16 @@ class Panel:
     def series(self) -> DataFrame:
         """Every distinct key per case, numbered in key order, with ``hist_cnt`` and its ``months``.
 
-        The numbering keeps its rows in the checkpoint folder: every later
-        stage reads them, so the feed is scanned a single time and the lineage
-        to the raw lines is cut.  The partition count is explicit because
-        model fits follow, which must not be coalesced into a few tasks just
-        because the rows are small.
+        The partition count is explicit because model fits follow, which must
+        not be coalesced into a few tasks just because the rows are small.
         """
-        return number_rows(self.series_plan, KEY_COLS, [CASE], name="uID", partitions=self.series_partitions)
+        return number_rows(self._rolled, KEY_COLS, [CASE], name="uID", partitions=self.series_partitions)
+
+    @cached_property
+    def _rolled(self) -> DataFrame:
+        """``series_plan`` in the checkpoint folder: every later stage reads it, so the feed is scanned a single time."""
+        checkpoint_root(self.spark)
+        return self.series_plan.checkpoint()
 
     @cached_property
     def series_plan(self) -> DataFrame:
@@ -163,7 +167,7 @@ class Panel:
     def _spans(self) -> DataFrame:
         """Per case: earliest month, first and last history month."""
         months = _history("months").getField(MONTH)
-        return self.series.groupBy(CASE).agg(
+        return self._rolled.groupBy(CASE).agg(
             F.min(F.array_min(F.col("months").getField(MONTH))).alias("st_date"),
             F.min(F.array_min(months)).alias("_first"),
             F.max(F.array_max(months)).alias("_last"),
@@ -172,7 +176,7 @@ class Panel:
     @cached_property
     def monthly(self) -> DataFrame:
         """Monthly totals per case, key and month, with the case's earliest month ``st_date``."""
-        rows = self.series.select(CASE, *KEY_COLS, "hist_cnt", F.inline("months"))
+        rows = self._rolled.select(CASE, *KEY_COLS, "hist_cnt", F.inline("months"))
         # One row per case, broadcast.
         return rows.join(F.broadcast(self._spans.select(CASE, "st_date")), CASE).select(
             CASE,

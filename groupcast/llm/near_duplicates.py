@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groupcast.llm.components import components
-from groupcast.llm.text import distinct, hash_spans, mix, pack, pieces, rolling, split_words, text_bytes, unpack
+from groupcast.llm.text import distinct, hash_spans, mix, pack, pieces, rolling, spans, split_words, text_bytes, unpack
 from groupcast.session import checkpoint_root, ship_package
 
 SLICE = 4 << 20
@@ -102,8 +102,8 @@ def candidate_links(documents: DataFrame, rows: int, words: int, trees: int, len
                 found = prefixes(runs, np.append(begins[:-1][full], begins[-1]), trees, length)
                 ids = np.repeat(part.column("id").to_numpy()[full], trees)
                 keys, lowest, a, b = tie(found.reshape(-1), ids)
-                cuts = [0, *np.searchsorted(keys, np.array([(at << 64) // ranges for at in range(1, ranges)], np.uint64)), len(keys)]
-                sent = [(at, pack(keys[low:high]), pack(lowest[low:high])) for at, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])) if high > low]
+                numbers, cuts = spans(keys, ranges)
+                sent = [(at, pack(keys[low:high]), pack(lowest[low:high])) for at, low, high in zip(numbers, cuts[:-1], cuts[1:])]
                 # Links that are found already go along with any range.
                 a, b = np.unique(np.stack([a, b]), axis=1)
                 sent.append((int(ids[0]) % ranges, None, pack(np.concatenate([a, b]))))

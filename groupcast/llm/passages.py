@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from groupcast.llm.text import hash_spans, join_words, pack, rolling, split_words, text_bytes, unpack
+from groupcast.llm.text import hash_spans, join_words, pack, rolling, spans, split_words, text_bytes, unpack
 from groupcast.session import ship_package
 
 LAST_ID = np.iinfo(np.int64).max
@@ -46,11 +46,6 @@ class Runs:
         self.group[order] = np.cumsum(new) - 1
         self.smallest = np.minimum.reduceat(self.id[order], np.flatnonzero(new)) if len(order) else self.id
 
-    def cuts(self, ranges: int) -> np.ndarray:
-        """Where each range of hash values begins among the distinct hashes."""
-        limits = np.array([(part << 64) // ranges for part in range(1, ranges)], np.uint64)
-        return np.concatenate([[0], np.searchsorted(self.hashes, limits), [len(self.hashes)]])
-
 
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 13, group_bytes: int = 4 << 20) -> DataFrame:
     """Cut from each document the word runs that also start in a document with a smaller id.
@@ -77,11 +72,10 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     def send(table: pa.Table) -> pa.Table:
         runs = Runs(table["id"], table["text"], width)
-        cuts = runs.cuts(groups)
+        numbers, cuts = spans(runs.hashes, groups)
         rows = [
             (span, table["part"][0].as_py(), pack(np.diff(runs.hashes[low:high], prepend=np.uint64(0))), pack(runs.smallest[low:high]))
-            for span, (low, high) in enumerate(zip(cuts[:-1], cuts[1:]))
-            if high > low
+            for span, low, high in zip(numbers, cuts[:-1], cuts[1:])
         ]
         return pa.Table.from_arrays(
             [pa.array([row[at] for row in rows], kind) for at, kind in enumerate((pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
@@ -105,10 +99,10 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         runs = Runs(table["id"], table["text"], width)
-        cuts = runs.cuts(groups)
+        numbers, cuts = spans(runs.hashes, groups)
         earlier = np.zeros(len(runs.hashes), bool)
-        for span, bits in zip(answers["span"].to_pylist(), answers["bits"]):
-            low, high = cuts[span], cuts[span + 1]
+        for at, bits in zip(np.searchsorted(numbers, answers["span"].to_numpy()), answers["bits"]):
+            low, high = cuts[at], cuts[at + 1]
             earlier[low:high] = np.unpackbits(np.frombuffer(bits.as_py(), np.uint8), count=high - low)
         repeated = earlier[runs.group] | (runs.id > runs.smallest[runs.group])
         edges = np.zeros(len(runs.starts) + 1, np.int64)

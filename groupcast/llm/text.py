@@ -130,6 +130,15 @@ def rolling(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarr
     return mix(total[at]), begins
 
 
+def spans(hashes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``count`` equal ranges of hash values the sorted hashes are in, and the n + 1 positions where each of those begins.
+
+    Only ranges that hold a hash are listed, so the work does not grow with ``count``.
+    """
+    numbers, first = np.unique((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32), return_index=True)
+    return numbers.astype(np.int64), np.append(first, len(hashes))
+
+
 def distinct(texts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs once each, in order."""
     order = np.lexsort((values, texts))

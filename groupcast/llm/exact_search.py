@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groupcast.llm.vectors import best, matrix, usable, widen
+from groupcast.llm.vectors import best, contenders, matrix, usable, widen
 from groupcast.session import ship_package
 
 #: Components beyond this would let a score leave the 64-bit integers.
@@ -72,7 +72,8 @@ def largest_products(table: DataFrame, queries: Column, k: int = 10, scale: int
 
     Candidates and queries are both dealt into blocks of about ``block`` rows
     by a hash, and every pair of blocks is one group, so a group's size does
-    not depend on the data's.
+    not depend on the data's.  Of a vector that very many rows hold, only the
+    rows that can win a tie are compared.
     """
     ship_package(table.sparkSession)
     scaled = F.transform(F.col(vector_column).cast("array<double>"), lambda x: F.floor(x * scale).cast("double"))
@@ -91,7 +92,7 @@ def largest_products(table: DataFrame, queries: Column, k: int = 10, scale: int
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
 
-    candidates = rows.select("id", "vector", dealt(blocks).alias("block"), every(query_blocks).alias("query_block"))
+    candidates = contenders(rows, k).select("id", "vector", dealt(blocks).alias("block"), every(query_blocks).alias("query_block"))
     asked = rows.where("query").select("id", "vector", every(blocks).alias("block"), dealt(query_blocks).alias("query_block"))
 
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groupcast.llm.vectors import best, matrix, usable, widen
-from groupcast.session import ship_package
+from groupcast.llm.vectors import best, contenders, matrix, usable, widen
+from groupcast.session import checkpoint_root, ship_package
 
 #: Buckets that a query may visit in each table.
 PROBES = (4, 8, 12, 16, 24, 32, 48, 64, 96, 128)
@@ -130,10 +130,13 @@ def nearest(table: DataFrame, queries: Column, k: int = 20, id_column: str = "ve
     zeros.
 
     Buckets are gathered into pages of about ``page`` rows by a hash.  A bucket
-    that has more rows than a page is split by vector, and its queries visit
-    every part.
+    that has more rows or more visiting queries than a page is split by id on
+    that side, and every part of one side meets every part of the other.  Of a
+    vector that very many rows hold, only the rows that can win a tie are
+    compared.
     """
     ship_package(table.sparkSession)
+    checkpoint_root(table.sparkSession)
     vector = F.col(vector_column).cast("array<double>")
     rows = table.where(usable(F.col(vector_column)) & F.exists(vector_column, lambda x: x != 0) & F.col(id_column).isNotNull())
     rows = rows.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"), F.coalesce(queries, F.lit(False)).alias("query"))
@@ -159,14 +162,23 @@ def nearest(table: DataFrame, queries: Column, k: int = 20, id_column: str = "ve
         return run
 
     schema = "id long, vector array<double>, bucket long"
-    indexed = rows.select("id", "vector").mapInArrow(hashed(False), schema)
+    indexed = contenders(rows, k).mapInArrow(hashed(False), schema)
     asked = rows.where("query").select("id", "vector").mapInArrow(hashed(True), schema)
-    large = indexed.groupBy("bucket").count().where(F.col("count") > page).select("bucket", F.ceil(F.col("count") / page).alias("parts"))
     pages = count * tables // page + 1
-    parts = F.coalesce("parts", F.lit(1))
-    indexed = indexed.join(large, "bucket", "left").withColumn("part", F.pmod(F.xxhash64("id"), parts))
-    asked = asked.join(large, "bucket", "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-    group = F.pmod(F.xxhash64("bucket", "part"), F.lit(pages)).alias("page")
+
+    def crowded(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("bucket").count().where(F.col("count") > page).select("bucket", F.ceil(F.col("count") / page).alias(name))
+
+    def own(parts: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.coalesce(parts, F.lit(1)))
+
+    def every(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(parts, F.lit(1)) - 1))
+
+    split = crowded(indexed, "parts").join(crowded(asked, "asked_parts"), "bucket", "full").checkpoint()
+    indexed = indexed.join(split, "bucket", "left").withColumn("part", own("parts")).withColumn("asked_part", every("asked_parts"))
+    asked = asked.join(split, "bucket", "left").withColumn("part", every("parts")).withColumn("asked_part", own("asked_parts"))
+    group = F.pmod(F.xxhash64("bucket", "part", "asked_part"), F.lit(pages)).alias("page")
 
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []

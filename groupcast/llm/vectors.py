@@ -30,6 +30,17 @@ def widen(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.pad(m, ((0, 0), (0, width - m.shape[1]))) if m.shape[1] < width else m for m in (left, right))
 
 
+def contenders(rows: DataFrame, k: int) -> DataFrame:
+    """The rows (``id``, ``vector``) that can be among the ``k`` best of any query.
+
+    Equal vectors have equal scores, and ties go to the smaller id.  So of
+    equal vectors only those with the ``k`` + 1 smallest ids count; one of
+    these may be the query's own.
+    """
+    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    return rows.select("id", "vector").withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
 def best(found: DataFrame, k: int) -> DataFrame:
     """The ``k`` highest scores of each query with their rank, ties to the smaller id."""
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

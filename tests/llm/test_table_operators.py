@@ -51,6 +51,18 @@ def test_hashed_search_finds_the_neighbours(spark):
     assert hashed_search.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_vector_that_most_rows_hold(spark):
+    """Every query still gets the other copies with the smallest ids, its own left out."""
+    table = spark.range(600).select(F.col("id").alias("vec_id"), F.when(F.col("id") % 4 == 3, F.array(F.lit(-0.5), F.col("id") / 600)).otherwise(F.array(F.lit(1.0), F.lit(0.0))).alias("embedding"))
+    common = [number for number in range(600) if number % 4 != 3]
+    for found in (exact_search.largest_products(table, F.lit(True), k=5, block=100), hashed_search.nearest(table, F.lit(True), k=5, page=50)):
+        ranked = {}
+        for row in found.orderBy("query_id", "rank").collect():
+            ranked.setdefault(row["query_id"], []).append(row["vec_id"])
+        for query in common:
+            assert ranked[query] == [number for number in common[:6] if number != query][:5]
+
+
 def test_few_vectors_give_few_neighbours(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5]), (2, [0.0, 0.0])], "vec_id long, embedding array<double>")
     assert [tuple(row) for row in exact_search.largest_products(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 524288), (0, 2, 2, 0)]

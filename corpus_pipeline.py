@@ -27,9 +27,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates, the one with the smallest id; a document without an id stays."""
+    """One document of each class of near duplicates, the one with the smallest id.
+
+    A row that was delivered again, with the same id and text, goes too.  A
+    document without an id is compared only with others of its own text.
+    """
     classes = near_duplicates.similar_documents(docs.select("doc_id", "text"))
-    return docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

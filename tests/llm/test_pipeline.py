@@ -22,6 +22,13 @@ def test_every_stage_takes_effect(spark):
     assert again.count() > 0
 
 
+def test_rows_delivered_twice_stay_once(spark):
+    text = "these words were made up for a test of repeated rows and say nothing else"
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (3, "another text"), (3, "another text"), (4, None), (None, "no id"), (None, "no id")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, text), (3, "another text"), (4, None), (None, "no id")]
+
+
 def test_run_returns_ids(spark):
     found = corpus_pipeline.run(spark, data_dir("sf0.001"))
     assert {"doc_id", "ids", "n_tokens"} <= set(found.columns)

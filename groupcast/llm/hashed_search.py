@@ -146,7 +146,9 @@ def nearest(table: DataFrame, queries: Column, k: int = 20, id_column: str = "ve
     hashes = fit_tables(rows, count, k, tables, recall)
     dimensions = hashes.directions.shape[1]
 
-    def hashed(visits: bool):
+    def hashed(visits: bool, counting: bool = False):
+        """Each vector once for every bucket that it is in or visits; only the buckets, if they are to be counted."""
+
         def run(batches):
             for batch in batches:
                 for start in range(0, batch.num_rows, 2048):
@@ -154,20 +156,24 @@ def nearest(table: DataFrame, queries: Column, k: int = 20, id_column: str = "ve
                     vectors = matrix(part.column("vector"), dimensions)[:, :dimensions]
                     for number in range(tables):
                         buckets = hashes.probes(vectors, number) if visits else hashes.buckets(vectors, number)[:, None]
+                        numbers = pa.array(buckets.reshape(-1) * 31 + number)
+                        if counting:
+                            yield pa.RecordBatch.from_arrays([numbers], ["bucket"])
+                            continue
                         yield pa.RecordBatch.from_arrays(
-                            [part.column("id").take(at := pa.array(np.repeat(np.arange(len(vectors)), buckets.shape[1]))), part.column("vector").take(at), pa.array(buckets.reshape(-1) * 31 + number)],
+                            [part.column("id").take(at := pa.array(np.repeat(np.arange(len(vectors)), buckets.shape[1]))), part.column("vector").take(at), numbers],
                             ["id", "vector", "bucket"],
                         )
 
         return run
 
     schema = "id long, vector array<double>, bucket long"
-    indexed = contenders(rows, k).mapInArrow(hashed(False), schema)
-    asked = rows.where("query").select("id", "vector").mapInArrow(hashed(True), schema)
+    candidates, queried = contenders(rows, k), rows.where("query").select("id", "vector")
+    indexed, asked = candidates.mapInArrow(hashed(False), schema), queried.mapInArrow(hashed(True), schema)
     pages = count * tables // page + 1
 
-    def crowded(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("bucket").count().where(F.col("count") > page).select("bucket", F.ceil(F.col("count") / page).alias(name))
+    def crowded(side: DataFrame, visits: bool, name: str) -> DataFrame:
+        return side.mapInArrow(hashed(visits, counting=True), "bucket long").groupBy("bucket").count().where(F.col("count") > page).select("bucket", F.ceil(F.col("count") / page).alias(name))
 
     def own(parts: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.coalesce(parts, F.lit(1)))
@@ -175,7 +181,7 @@ def nearest(table: DataFrame, queries: Column, k: int = 20, id_column: str = "ve
     def every(parts: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(parts, F.lit(1)) - 1))
 
-    split = crowded(indexed, "parts").join(crowded(asked, "asked_parts"), "bucket", "full").checkpoint()
+    split = crowded(candidates, False, "parts").join(crowded(queried, True, "asked_parts"), "bucket", "full").checkpoint()
     indexed = indexed.join(split, "bucket", "left").withColumn("part", own("parts")).withColumn("asked_part", every("asked_parts"))
     asked = asked.join(split, "bucket", "left").withColumn("part", every("parts")).withColumn("asked_part", own("asked_parts"))
     group = F.pmod(F.xxhash64("bucket", "part", "asked_part"), F.lit(pages)).alias("page")

@@ -38,9 +38,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without passages that an earlier one has; a document of nothing else stays with an empty text."""
-    cut = passages.remove_repeats(docs)
-    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    """The documents without passages that an earlier one has; a document of nothing else stays with an empty text.
+
+    Line breaks and indentation of the remaining text stay as they are.
+    """
+    cut = passages.remove_repeats(docs, layout=True)
+    new = {"text": F.col("kept_text"), "n_chars": F.when(F.col("n_removed") > 0, F.length("kept_text").cast("long")).otherwise(F.col("document.n_chars"))}
     return cut.select(*(new.get(name, F.col(f"document.`{name}`")).alias(name) for name in docs.columns))
 
 

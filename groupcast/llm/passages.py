@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +32,8 @@ class Runs:
     """The word runs of one group of documents, with each distinct hash and the smallest id that has it."""
 
     def __init__(self, ids: pa.ChunkedArray, texts: pa.ChunkedArray, width: int):
-        self.data, bounds = text_bytes(texts)
-        self.starts, self.ends, self.first = split_words(self.data, bounds)
+        self.data, self.bounds = text_bytes(texts)
+        self.starts, self.ends, self.first = split_words(self.data, self.bounds)
         hashes, begins = rolling(hash_spans(self.data, self.starts, self.ends), self.first, width)
         text = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
         self.word = np.arange(len(hashes)) + (self.first[:-1] - begins[:-1])[text]
@@ -47,13 +48,16 @@ class Runs:
         self.smallest = np.minimum.reduceat(self.id[order], np.flatnonzero(new)) if len(order) else self.id
 
 
-def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 13, group_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 13, group_bytes: int = 4 << 20, layout: bool = False) -> DataFrame:
     """Cut from each document the word runs that also start in a document with a smaller id.
 
     Returns one row per input row: ``document`` (a struct of the input's
     columns other than the text, so that no name can clash), ``n_words``,
     ``n_removed``, ``removed`` (maximal intervals of word positions, end
-    exclusive) and ``kept_text`` (the other words, joined by one space).
+    exclusive) and ``kept_text`` (the other words, joined by one space).  With
+    ``layout``, ``kept_text`` is the original text, byte for byte, without what
+    stands from the first to the last word of each interval; a text that loses
+    all its words is empty, and a null text stays null.
 
     A null text has no words.  A text of fewer than ``width`` words keeps them
     all.  Rows that share an id never cut each other, and a null id counts as
@@ -111,10 +115,14 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         np.subtract.at(edges, begins + width, 1)
         gone = np.cumsum(edges[:-1]) > 0
         before = np.concatenate([[0], np.cumsum(~gone)])
-        kept = join_words(runs.data, runs.starts[~gone], runs.ends[~gone], before[runs.first])
         words = np.diff(runs.first)
+        removed = intervals(gone, runs.first)
+        if layout:
+            kept = pc.if_else(table["text"].combine_chunks().is_valid(), without(runs, removed), pa.scalar(None, pa.large_string()))
+        else:
+            kept = join_words(runs.data, runs.starts[~gone], runs.ends[~gone], before[runs.first])
         return pa.Table.from_arrays(
-            [table["document"], pa.array(words), pa.array(words - np.diff(before[runs.first])), intervals(gone, runs.first), kept.cast(pa.string())],
+            [table["document"], pa.array(words), pa.array(words - np.diff(before[runs.first])), removed, kept.cast(pa.string())],
             ["document", "n_words", "n_removed", "removed", "kept_text"],
         )
 
@@ -144,3 +152,19 @@ def intervals(gone: np.ndarray, first: np.ndarray) -> pa.Array:
         [pa.array((begins - first[texts[begins]]).astype(np.int32)), pa.array((ends + 1 - first[texts[ends]]).astype(np.int32))], ["start", "end"]
     )
     return pa.ListArray.from_arrays(pa.array(offsets), spans)
+
+
+def without(runs: Runs, removed: pa.ListArray) -> pa.Array:
+    """Each text without the removed intervals of words and the white space inside them."""
+    offsets = removed.offsets.to_numpy()
+    text = np.repeat(np.arange(len(removed)), np.diff(offsets))
+    start, end = (removed.values.field(name).to_numpy() + runs.first[text] for name in ("start", "end"))
+    whole = (start == runs.first[text]) & (end == runs.first[text + 1])
+    low = np.where(whole, runs.bounds[text], runs.starts[start])
+    high = np.where(whole, runs.bounds[text + 1], runs.ends[end - 1])
+    edges = np.zeros(len(runs.data) + 1, np.int8)
+    np.add.at(edges, low, 1)
+    np.subtract.at(edges, high, 1)
+    kept = runs.data[np.cumsum(edges[:-1], dtype=np.int8) == 0]
+    bounds = runs.bounds - np.concatenate([[0], np.cumsum(high - low)])[offsets]
+    return pa.Array.from_buffers(pa.large_string(), len(removed), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(kept)])

@@ -29,6 +29,15 @@ def test_rows_delivered_twice_stay_once(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == [(1, text), (3, "another text"), (4, None), (None, "no id")]
 
 
+def test_cutting_passages_keeps_the_layout(spark):
+    passage = "these thirteen words\n\twere made up for a test of\nrepeated passages only"
+    texts = [f"def f():\n\treturn  1\n\n{passage}\n", f"\n one\r\n  naïve {passage}\n\nend\t", f" {passage}\n", "a\n\n  b\n", " \n", None, ""]
+    docs = spark.createDataFrame([(at, text, len(text or "")) for at, text in enumerate(texts)], "doc_id long, text string, n_chars long")
+    found = {row["doc_id"]: (row["text"], row["n_chars"]) for row in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    wanted = [texts[0], "\n one\r\n  naïve \n\nend\t", "", *texts[3:]]
+    assert found == {at: (text, len(text or "")) for at, text in enumerate(wanted)}
+
+
 def test_run_returns_ids(spark):
     found = corpus_pipeline.run(spark, data_dir("sf0.001"))
     assert {"doc_id", "ids", "n_tokens"} <= set(found.columns)

@@ -9,7 +9,11 @@ where it ends; the text between surge and dive is kept.
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import Counter
 from html import unescape
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +25,7 @@ from groupcast.session import ship_package
 
 #: Lines in a window.
 WINDOW = 3
-#: Characters that a window needs to begin a text where the page does not mark its article.
+#: Characters that a window needs to begin a text outside the main article.
 SURGE = 86
 
 #: Elements whose content is never part of a text.
@@ -30,7 +34,7 @@ FURNITURE = frozenset("head script style noscript template svg math nav footer a
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that belong to the line they stand in.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements that hold the main text where a page has them.
+#: Elements that often hold the main text.
 ARTICLE = frozenset(("article", "main"))
 #: Words in a class, id or role that mark furniture.
 MARKS = re.compile(
@@ -44,95 +48,151 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 RAW = frozenset(("script", "style", "textarea", "title", "iframe", "noscript"))
 
 
-def lines_of(html: str) -> list[tuple[str, bool, int]]:
-    """The page's lines: text, whether it stands in an article, and how much of it is link text.
+class Tag(NamedTuple):
+    start: int
+    end: int
+    name: str
+    attributes: str
+    opens: bool
+    closes: bool
 
-    Furniture leaves ``WINDOW`` empty lines.
+
+def tags_of(html: str) -> list[Tag]:
+    """All tags and comments; a comment has no name, and an element without content neither opens nor closes."""
+    tags: list[Tag] = []
+    endless: set[str] = set()
+    at = 0
+    while token := TOKEN.search(html, at):
+        at = token.end()
+        name, attributes = (token[2] or "").lower(), token[3] or ""
+        holds = bool(name) and name not in VOID
+        tags.append(Tag(token.start(), at, name, attributes, holds and not token[1] and not attributes.endswith("/"), holds and bool(token[1])))
+        if name in RAW and tags[-1].opens and name not in endless:
+            end = re.compile(f"</{name}", re.IGNORECASE).search(html, at)
+            if end:
+                at = end.start()
+            else:
+                endless.add(name)
+    return tags
+
+
+def ends_of(tags: list[Tag]) -> dict[int, tuple[int, bool]]:
+    """For each opening tag, the tag that ends its element, and whether that is its own closing tag."""
+    ends: dict[int, tuple[int, bool]] = {}
+    stack: list[int] = []
+    still_open: Counter[str] = Counter()
+    for at, tag in enumerate(tags):
+        if tag.opens:
+            stack.append(at)
+            still_open[tag.name] += 1
+        elif tag.closes and still_open[tag.name]:
+            own = False
+            while not own:
+                top = stack.pop()
+                still_open[tags[top].name] -= 1
+                own = tags[top].name == tag.name
+                ends[top] = at, own
+    return ends
+
+
+def lines_of(html: str) -> list[tuple[str, int, int]]:
+    """The page's lines: text, number of the outermost article it stands in (0 for none), and how much of it is link text.
+
+    Furniture leaves ``WINDOW`` empty lines.  Furniture that is never closed
+    ends where an article begins.
     """
-    lines: list[tuple[str, bool, int]] = []
+    tags = tags_of(html)
+    ends = ends_of(tags)
+    articles = [at for at, tag in enumerate(tags) if tag.opens and tag.name in ARTICLE]
+    lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
-    linked = article = 0
+    linked = depth = number = 0
     in_link = False
-    skipping: list[str] = []  # the open element that is left out, and those of its name inside it
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            lines.append((text, article > 0, linked))
+            lines.append((text, number if depth else 0, min(linked, len(text))))
         parts.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
-        if text and not skipping:
-            parts.append(text)
-            linked += len(text) if in_link else 0
-
-    at = 0
-    while token := TOKEN.search(html, at):
-        add(html[at : token.start()])
-        at = token.end()
-        closing, name, attributes = token[1], (token[2] or "").lower(), token[3] or ""
-        if not name:
+        parts.append(text)
+        linked += len(text) if in_link else 0
+
+    at = place = 0
+    while place < len(tags):
+        tag = tags[place]
+        add(html[at : tag.start])
+        at = tag.end
+        place += 1
+        if not tag.name:
             continue
-        if skipping:
-            if name in ARTICLE and not closing and skipping[0] not in ARTICLE and not article:
-                skipping.clear()  # the element was never closed
-            elif name != skipping[0]:
-                continue
-            elif closing:
-                skipping.pop()
-                continue
-            else:
-                skipping.append(name)
-                continue
-        if not closing and name not in VOID and not attributes.endswith("/"):
-            marked = name not in ("html", "body", *ARTICLE) and any(MARKS.search("".join(filter(None, found))) for found in NAMED.findall(attributes))
-            if name in FURNITURE or marked or name == "header" and not article:
+        if tag.opens:
+            marked = tag.name not in ("html", "body", *ARTICLE) and any(MARKS.search("".join(filter(None, found))) for found in NAMED.findall(tag.attributes))
+            if tag.name in FURNITURE or marked or tag.name == "header" and not depth:
                 end_line()
-                lines.extend([("", article > 0, 0)] * WINDOW)
-                if name in RAW:
-                    end = re.compile(f"</{name}", re.IGNORECASE).search(html, at)
-                    at = end.start() if end else len(html)
-                skipping.append(name)
+                lines.extend([("", number if depth else 0, 0)] * WINDOW)
+                end, closed = ends.get(place - 1, (len(tags), False))
+                if closed:
+                    at, place = tags[end].end, end + 1
+                    continue
+                after = bisect(articles, place - 1)
+                if not depth and after < len(articles):
+                    end = min(end, articles[after])
+                at, place = tags[end].start if end < len(tags) else len(html), end
                 continue
-        if name == "a":
-            in_link = not closing
-        if name == "br":
+        if tag.name == "a":
+            in_link = tag.opens
+        if tag.name == "br":
             parts.append(" ")
-        elif name not in INLINE:
+        elif tag.name not in INLINE:
             end_line()
-        if name in ARTICLE:
-            article = max(0, article + (-1 if closing else 1))
+        if tag.name in ARTICLE:
+            number += tag.opens and not depth
+            depth = max(0, depth + tag.opens - tag.closes)
     rest = html[at:]
     add(rest[: rest.rfind("<")] if re.search(r"<[a-zA-Z/!][^>]*$", rest) else rest)  # a tag may be cut off
     end_line()
     return lines
 
 
-def main_text(html: str | None) -> str:
-    """The article of a page, one block a line.
-
-    Where the page marks an article, the lines outside it count as empty and
-    any text begins a surge.  Elsewhere a surge needs ``SURGE`` characters that
-    are not link text in a window of ``WINDOW`` lines.
-    """
-    lines = lines_of(html or "")
-    marked = any(text and inside for text, inside, _ in lines)
-    lengths = np.array([len(text) * (inside or not marked) - (0 if marked else linked) for text, inside, linked in lines] + [0] * WINDOW, np.int64)
-    lengths = np.maximum(lengths, 0)
+def surges(lines: list[tuple[str, int, int]], least: int, links: bool) -> list[str]:
+    """The lines from each window with ``least`` characters to the next empty window; link text counts with ``links``."""
+    lengths = np.array([len(text) - (0 if links else linked) for text, _, linked in lines] + [0] * WINDOW, np.int64)
     sums = np.convolve(lengths, np.ones(WINDOW, np.int64))[WINDOW - 1 :]
     kept: list[str] = []
     at = 0
     while at < len(lines):
-        if lengths[at] and sums[at] >= (1 if marked else SURGE):
+        if lengths[at] and sums[at] >= least:
             while at < len(lines) and sums[at]:
                 if lengths[at]:
                     kept.append(lines[at][0])
                 at += 1
         else:
             at += 1
+    return kept
+
+
+def main_text(html: str | None) -> str:
+    """The main text of a page, one block a line.
+
+    A text begins where a window of ``WINDOW`` lines has ``SURGE`` characters
+    that are not link text.  An article with at least as much text as stands
+    outside all articles is taken for the main one: in the largest such
+    article, any text begins a surge.
+    """
+    lines = lines_of(html or "")
+    sizes: Counter[int] = Counter()
+    for text, number, linked in lines:
+        sizes[number] += len(text) - linked
+    largest = max((number for number in sizes if number), key=lambda number: sizes[number], default=0)
+    main = largest if sizes[largest] >= sizes[0] else 0
+    kept: list[str] = []
+    for inside, part in groupby(lines, lambda line: main > 0 and line[1] == main):
+        kept += surges(list(part), 1 if inside else SURGE, inside)
     return "\n".join(kept)
 
 

@@ -69,6 +69,9 @@ PAGES = {
     "<html><head><title>T</title></head><body><nav><a href=x>Home</a></nav><article><h1>Head &amp; tail</h1><p>One\n two<br>three</p><div class='ad'>Buy</div><p>Four</p></article><footer>c</footer>": "Head & tail\nOne two three\nFour",
     "<body><div id=menu><a>A</a></div><div><p>" + "long text " * 20 + "</p><p>end</p></div><div class='comments'><p>" + "my opinion " * 20 + "</p></div></body>": ("long text " * 20).strip() + "\nend",
     "<article><p>a &lt; b</p><script>if (a</b) '</p>';</script><form><p>mail</p></form><p>c</p></article": "a < b\nc",
+    "<div><p>" + "plain text " * 20 + "</p></div><aside><article><p>Teaser</p></article></aside><div><article>Another teaser</article></div>": ("plain text " * 20).strip(),
+    "<article><p>Story</p></article><section id='comments'><article><p>I agree</p></article></section>": "Story",
+    "<article><p>Story</p></article><div><p>" + "second part " * 20 + "</p></div>": "Story\n" + ("second part " * 20).strip(),
     "<p>short": "",
     "": "",
     "<!-- <p>no</p> --><nav>never closed <article><p>yes</p></article>": "yes",

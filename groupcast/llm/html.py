@@ -36,11 +36,13 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that often hold the main text.
 ARTICLE = frozenset(("article", "main"))
-#: Words in a class, id or role that mark furniture.
-MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notice|popup|promo|promoted|related|respond|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Classes, ids and roles of reader comments.
+COMMENTS = frozenset("comment comments comment-list comments-area comments-section comment-respond commentlist disqus disqus-thread respond".split())
+#: Classes, ids and roles of other furniture.
+MARKS = frozenset(
+    "ad ads advert adverts advertisement ad-banner ad-container ad-slot ad-wrapper banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies cookie-banner cookie-consent cookie-notice"
+    " footer page-footer site-footer header page-header site-header menu main-menu nav-menu modal nav navbar navigation main-nav main-navigation site-nav site-navigation newsletter newsletter-signup notice popup promo promoted"
+    " related related-articles related-posts share share-buttons sharing sidebar primary-sidebar secondary-sidebar social social-links social-media social-share sponsor sponsored subscribe toolbar widget widget-area widgets".split()
 )
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -95,6 +97,18 @@ def ends_of(tags: list[Tag]) -> dict[int, tuple[int, bool]]:
     return ends
 
 
+def text_before(html: str, tags: list[Tag]) -> list[int]:
+    """Characters before each tag, and on the whole page, that are neither link text nor the content of a script or the like."""
+    found = [0]
+    at, counts, in_link = 0, True, False
+    for tag in tags:
+        found.append(found[-1] + (len(html[at : tag.start].strip()) if counts and not in_link else 0))
+        at, counts = tag.end, not (tag.opens and tag.name in RAW)
+        in_link = tag.opens if tag.name == "a" else in_link
+    found.append(found[-1] + (len(html[at:].strip()) if counts and not in_link else 0))
+    return found[1:]
+
+
 def lines_of(html: str) -> list[tuple[str, int, int]]:
     """The page's lines: text, number of the outermost article it stands in (0 for none), and how much of it is link text.
 
@@ -103,12 +117,22 @@ def lines_of(html: str) -> list[tuple[str, int, int]]:
     """
     tags = tags_of(html)
     ends = ends_of(tags)
+    before = text_before(html, tags)
     articles = [at for at, tag in enumerate(tags) if tag.opens and tag.name in ARTICLE]
     lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
     linked = depth = number = 0
     in_link = False
 
+    def marked(place: int) -> bool:
+        """Whether a whole class, id or role names furniture; a wrapper of most of the page's text is none, but comments may outweigh a text."""
+        tag = tags[place]
+        names = {name for found in NAMED.findall(tag.attributes) for name in "".join(found).lower().replace("_", "-").split()}
+        if tag.name in ("html", "body") or not names & (MARKS | COMMENTS) or tag.name == "header" and depth:
+            return False
+        held = before[ends.get(place, (len(tags), False))[0]] - before[place]
+        return bool(names & COMMENTS) or 2 * held <= before[-1]
+
     def end_line() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
@@ -131,8 +155,7 @@ def lines_of(html: str) -> list[tuple[str, int, int]]:
         if not tag.name:
             continue
         if tag.opens:
-            marked = tag.name not in ("html", "body", *ARTICLE) and any(MARKS.search("".join(filter(None, found))) for found in NAMED.findall(tag.attributes))
-            if tag.name in FURNITURE or marked or tag.name == "header" and not depth:
+            if tag.name in FURNITURE or marked(place - 1) or tag.name == "header" and not depth:
                 end_line()
                 lines.extend([("", number if depth else 0, 0)] * WINDOW)
                 end, closed = ends.get(place - 1, (len(tags), False))

@@ -72,6 +72,9 @@ PAGES = {
     "<div><p>" + "plain text " * 20 + "</p></div><aside><article><p>Teaser</p></article></aside><div><article>Another teaser</article></div>": ("plain text " * 20).strip(),
     "<article><p>Story</p></article><section id='comments'><article><p>I agree</p></article></section>": "Story",
     "<article><p>Story</p></article><div><p>" + "second part " * 20 + "</p></div>": "Story\n" + ("second part " * 20).strip(),
+    "<div class='content with-sidebar'><p>" + "plain text " * 20 + "</p></div><div class='sidebar'><p>" + "aside " * 20 + "</p></div>": ("plain text " * 20).strip(),
+    "<div class='widget'><div><p>" + "plain text " * 20 + "</p></div></div><p>short</p>": ("plain text " * 20).strip() + "\nshort",
+    "<article><header class='entry-header'><h1>Title</h1></header><p>Story</p></article><article class='comment'><p>I agree</p></article>": "Title\nStory",
     "<p>short": "",
     "": "",
     "<!-- <p>no</p> --><nav>never closed <article><p>yes</p></article>": "yes",

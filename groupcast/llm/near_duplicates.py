@@ -1,12 +1,12 @@
-"""Join of documents whose sets of word n-grams are similar, by a MinHash LSH forest.
-
-Every document has a MinHash signature per tree of the forest.  Sorted, a
-tree's signatures form a trie, and documents that share a prefix are
-candidates.  The prefix begins at its full length and is shortened until a pair
-at the threshold is found with the target recall; all documents of a trie node
-at that depth are tied to the smallest of them.  Documents that are tied
-together, directly or not, are compared exactly, all with all, so a pair that
-the forest missed is still found if both are tied to a third.
+"""Join of documents whose sets of word n-grams are similar, by MinHash bands of one fixed length.
+
+Every document has several MinHash signatures, and documents that share one of
+them are candidates.  The length of the signatures is the longest at which a
+pair at the threshold is found with the target recall; it follows from the
+settings, not from the data.  All documents with the same signature are tied to
+the smallest of them.  Documents that are tied together, directly or not, are
+compared exactly, all with all, so a pair that shares no signature is still
+found if both are tied to a third.
 
 Equal texts are compared once.
 """

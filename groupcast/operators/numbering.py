@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from groupcast.session import checkpoint_root
 
 
-def number_rows(df: DataFrame, order_cols: list[str], group_cols: list[str] | None = None, name: str = "uID", partitions: int | None = None) -> DataFrame:
+def number_rows(
+    df: DataFrame, order_cols: list[str], group_cols: list[str] | None = None, name: str = "uID", partitions: int | None = None, kind: str = "int"
+) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order_cols`` order, per group.
 
     Rows must be distinct on ``group_cols + order_cols`` for the numbering to
     be a rank; NULLs sort first and strings in binary order.  ``partitions``
-    fixes the number of partitions of the result, by default Spark's choice.
+    fixes the number of partitions of the result, by default Spark's choice;
+    ``kind`` is the type of the number, ``long`` for groups beyond two thousand million rows.
     """
     group_cols = list(group_cols or [])
     checkpoint_root(df.sparkSession)
@@ -38,6 +41,6 @@ def number_rows(df: DataFrame, order_cols: list[str], group_cols: list[str] | No
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     # One row per (range partition, group): bounded by the partition count times the groups.
     numbered = ordered.join(F.broadcast(offsets.select("_part", *group_cols, "_offset", "_first")), ["_part", *group_cols])
-    return numbered.withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")).drop(
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast(kind)).drop(
         "_part", "_pos", "_offset", "_first"
     )

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groupcast.llm import exact_search, hashed_search, html, language, mixing, near_duplicates, passages, shards, subwords, toxicity
+from groupcast.llm import exact_search, hashed_search, html, language, manifest, mixing, near_duplicates, passages, shards, subwords, token_files, toxicity, whitening
 from groupcast.llm.language import held_out
+from groupcast.session import scratch_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,6 +32,13 @@ def subword_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place and length in token files written from all documents, with a checksum of its ids."""
+    files = scratch_path(spark, "token-files")
+    token_files.write(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), files, end=2)
+    return token_files.read(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, learned from three quarters of the labelled documents."""
     documents = table(spark, folder, "documents")
@@ -50,6 +58,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return hashed_search.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen strongest whitened components of each vector, in steps of 1/64, with the measures of the fit."""
+    rows = table(spark, folder, "embeddings").select("vec_id", whitening.steps_of(F.col("embedding"), 64, 1_000_000).alias("steps"))
+    found = whitening.whiten(rows.where("steps is not null"), F.col("steps"))
+    parts = found.select("row.vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part"))
+    return parts.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates (five-word runs, similarity 0.8) and how many documents it is linked to."""
     return near_duplicates.similar_documents(table(spark, folder, "documents").select("doc_id", "text"))
@@ -81,6 +97,19 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("row.doc_id", "size", "row.text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's Merkle proof in a manifest by language; a third of the proofs is tried on texts whose capitals were made small."""
+    documents = table(spark, folder, "documents")
+    others = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, manifest.digest_of([*others, small]))
+    rows = documents.select("doc_id", "lang", manifest.digest_of([*others, F.col("text")]).alias("leaf"), tampered.alias("tampered"))
+    proven = manifest.certify(rows, F.col("leaf"), F.col("lang"), ["doc_id"], scratch_path(spark, "merkle-log"))
+    folded = manifest.fold(F.coalesce("row.tampered", "digest"), F.col("steps"))
+    proven = proven.select("row.doc_id", F.col("digest").alias("leaf"), F.col("tree_root").alias("subroot"), "root", manifest.siblings_digest(F.col("steps")).alias("proof_sha256"), folded.alias("folded_root"))
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, learned from the labels of two thirds of the documents."""
     documents = table(spark, folder, "documents").select("doc_id", "text")

@@ -19,6 +19,8 @@ BLOCK = 256
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 0])
 WIDTHS = np.array([60, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 60])
 WIDE, WHOLE, HIGH = 0, 14, 15
+#: A block and what its last word may reach beyond it.
+ROOM = BLOCK + 60
 #: Bits of the values below 65,536.
 _SHORT = np.frexp(np.arange(1 << 16, dtype=np.float64))[1].astype(np.uint8)
 
@@ -31,21 +33,20 @@ def _bits(values: np.ndarray) -> np.ndarray:
     return (np.frexp(np.where(high, high, values).astype(np.float64))[1] + 30 * (high > 0)).astype(np.uint8)
 
 
-def _selectors(values: np.ndarray) -> np.ndarray:
-    """For each place in the blocks (rows): the selector of a word that begins there."""
-    blocks, width = values.shape
-    # Nothing follows in a block, so a word may reach beyond its end.
-    bits = np.zeros((blocks, width + COUNTS.max()), np.uint8)
-    bits[:, :width] = _bits(values)
-    widest = bits[:, :width].copy()
-    found = np.where(widest > 60, WIDE, WHOLE).astype(np.int8)
+def _selectors(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Selector of a word that begins at each of the places ``at``: the one that takes in the most values."""
+    widest = bits[at]
+    found = np.where(widest > 60, WIDE, WHOLE)
+    going = np.arange(len(at))
     for selector in range(WHOLE - 1, 0, -1):
         for place in range(COUNTS[selector + 1], COUNTS[selector]):
-            np.maximum(widest, bits[:, place : place + width], out=widest)
+            widest = np.maximum(widest, bits[at + place])
         fits = widest <= WIDTHS[selector]
-        if not fits.any():  # more and narrower values fit even less
+        # Where these don't fit, more and narrower ones don't either.
+        going, at, widest = going[fits], at[fits], widest[fits]
+        if not len(going):
             break
-        found[fits] = selector
+        found[going] = selector
     return found
 
 
@@ -55,59 +56,57 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     blocks = -(-len(values) // BLOCK)
     if not blocks:
         return np.empty(0, np.uint64), np.empty(0, np.int32)
-    filled = np.zeros(blocks * BLOCK + COUNTS.max(), np.uint64)
-    filled[: len(values)] = values
-    selectors = _selectors(filled[: blocks * BLOCK].reshape(blocks, BLOCK)).reshape(-1)
+    # Zeros follow each block, so a word may reach beyond its end.
+    filled = np.zeros((blocks, ROOM), np.uint64)
+    full = len(values) // BLOCK
+    filled[:full, :BLOCK] = values[: full * BLOCK].reshape(full, BLOCK)
+    filled[full:, : len(values) - full * BLOCK] = values[full * BLOCK :]
+    filled = filled.reshape(-1)
+    bits = _bits(filled)
     # All blocks take their next word at the same time.  The last one ends with its last value.
-    ends = np.minimum(np.arange(1, blocks + 1) * BLOCK, len(values))
-    at = np.arange(blocks) * BLOCK
-    begun = np.zeros(blocks * BLOCK, bool)
+    at = np.arange(blocks) * ROOM
+    ends = at + BLOCK
+    ends[-1] = at[-1] + len(values) - (blocks - 1) * BLOCK
+    begun = np.full(len(filled), -1, np.int8)
     while len(at):
-        begun[at] = True
-        following = at + COUNTS[selectors[at]]
-        going = following < ends
-        at, ends = following[going], ends[going]
-    begins = np.flatnonzero(begun)
-    chosen = selectors[begins]
+        selectors = _selectors(bits, at)
+        begun[at] = selectors
+        at = at + COUNTS[selectors]
+        going = at < ends
+        at, ends = at[going], ends[going]
+    begins = np.flatnonzero(begun >= 0)
+    chosen = begun[begins]
     sizes = 1 + (chosen == WIDE)
     positions = np.cumsum(sizes) - sizes
     words = np.empty(int(sizes.sum()), np.uint64)
-    edges = begins // BLOCK * BLOCK + BLOCK
     for selector in np.unique(chosen):
-        own = chosen == selector
-        first, edge = begins[own], edges[own]
-        word = np.full(len(first), int(selector) << 60, np.uint64)
-        for place in range(COUNTS[selector]):
-            value = filled[first + place]
-            if selector == WIDE:
-                words[positions[own] + 1] = np.uint64(HIGH << 60) | value >> np.uint64(60)
-                value = value & np.uint64((1 << 60) - 1)
-            elif place:
-                value[first + place >= edge] = 0
-            word |= value << np.uint64(place * WIDTHS[selector])
-        words[positions[own]] = word
-    return words, positions[begins % BLOCK == 0].astype(np.int32)
+        own = np.flatnonzero(chosen == selector)
+        first, to = begins[own], positions[own]
+        word = filled[first]
+        if selector == WIDE:
+            words[to + 1] = np.uint64(HIGH << 60) | word >> np.uint64(60)
+            word &= np.uint64((1 << 60) - 1)
+        for place in range(1, COUNTS[selector]):
+            word |= filled[first + place] << np.uint64(place * WIDTHS[selector])
+        words[to] = word | np.uint64(int(selector) << 60)
+    return words, positions[begins % ROOM == 0].astype(np.int32)
 
 
 def decode(words: np.ndarray, blocks: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` values in ``words``; ``blocks`` has the position of each block's first word."""
-    selectors = (words >> np.uint64(60)).astype(np.int64)
+    selectors = (words >> np.uint64(60)).astype(np.int8)
     counts = COUNTS[selectors]
     before = np.cumsum(counts) - counts
     # A block's last word may have room left, so places are counted from the block's own begin.
-    block = np.repeat(np.arange(len(blocks)), np.diff(np.append(blocks, len(words))))
-    begins = before - before[blocks][block] + block * BLOCK
-    edges = np.minimum((block + 1) * BLOCK, count)
-    values = np.empty(count, np.uint64)
+    shift = np.arange(len(blocks)) * ROOM - before[blocks]
+    begins = before + np.repeat(shift, np.diff(np.append(blocks, len(words))))
+    values = np.zeros(len(blocks) * ROOM, np.uint64)
     for selector in np.unique(selectors):
-        own = selectors == selector
-        word, first, edge = words[own], begins[own], edges[own]
+        own = np.flatnonzero(selectors == selector)
+        word, first = words[own], begins[own]
         width = int(WIDTHS[selector])
-        if selector == HIGH:
-            continue
         for place in range(COUNTS[selector]):
-            inside = first + place < edge
-            values[(first + place)[inside]] = (word >> np.uint64(place * width) & np.uint64((1 << width) - 1))[inside]
-    high = selectors == HIGH
+            values[first + place] = word >> np.uint64(place * width) & np.uint64((1 << width) - 1)
+    high = np.flatnonzero(selectors == HIGH)
     values[begins[high] - 1] |= words[high] << np.uint64(60)
-    return values
+    return values.reshape(-1, ROOM)[:, :BLOCK].reshape(-1)[:count]

@@ -3,13 +3,14 @@
 Such a tokenizer treats the words of a text alone, so each different word is
 encoded once per worker and looked up from then on.  Words are cut out of a
 whole column at once.  Words of Latin letters, digits and ASCII signs are cut
-further, as the tokenizer would.  Pieces of plain ASCII go straight to its merge
-model, all others through the whole tokenizer.
+further, as the tokenizer would, and go straight to its merge model; all others
+go through the whole tokenizer.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from functools import lru_cache
 
@@ -33,6 +34,10 @@ KINDS[[*b"'|"]] = JUDGED
 # Bytes of the letters U+00C0 to U+024F; other characters have another first byte.
 KINDS[0x80:0xC0] = KINDS[0xC3:0xCA] = LETTER
 KINDS[SPACES] = SPACE
+#: Pieces that were cut as the tokenizer would; the capital I with a dot becomes two characters, of which one is no letter.
+CUT = re.compile("[!-&(-{}~À-ÖØ-öø-\u012f\u0131-\u024f]+")
+#: Characters that stand for bytes in byte-level vocabularies: 33 to 126, 161 to 172 and 174 to 255 are themselves, the others follow from 256 on.
+VISIBLE = {byte: 256 + at for at, byte in enumerate([*range(33), *range(127, 161), 173])}
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -45,24 +50,28 @@ def cut(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     kinds = KINDS[data]
     # The signs of multiplication and division stand among those letters.
     kinds[1:][(data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))] = JUDGED
-    starts = np.ones(len(data), bool)
-    starts[1:] = kinds[1:] != kinds[:-1]
-    starts |= kinds == DIGIT
-    begins = np.zeros(len(data) + 1, bool)
-    begins[bounds] = True
     solid = kinds != SPACE
-    word = solid & begins[:-1]
-    word[1:] |= solid[1:] & ~solid[:-1]
-    numbers = np.cumsum(word) - 1
-    judged = np.zeros(int(word.sum()) + 1, bool)
-    judged[numbers[kinds == JUDGED]] = True
-    whole = judged[numbers]
-    starts = (starts & ~whole & solid) | word
+    new = np.ones(len(data), bool)
+    new[1:] = ~solid[:-1]
+    new[bounds[bounds < len(data)]] = True
+    words = np.flatnonzero(new & solid)
+    new[1:] |= kinds[1:] != kinds[:-1]
+    new |= kinds == DIGIT
+    new &= solid
+    letters = LOWER[data]
+    # Words that only the whole tokenizer can judge stay whole and as they are.
+    judged = np.unique(np.searchsorted(words, np.flatnonzero(kinds == JUDGED), "right") - 1)
+    if len(judged):
+        lengths = np.append(words, len(data))[judged + 1] - words[judged]
+        inside = np.arange(lengths.sum()) + np.repeat(words[judged] - np.cumsum(lengths) + lengths, lengths)
+        letters[inside] = data[inside]
+        new[inside] = False
+        new[words[judged]] = True
     # Without the white space the pieces lie side by side.
-    letters = np.where(whole, data, LOWER[data])[solid]
-    offsets = np.append(np.flatnonzero(starts[solid]), len(letters)).astype(np.int64)
+    letters = letters[solid]
+    offsets = np.append(np.flatnonzero(new[solid]), len(letters)).astype(np.int64)
     pieces = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
-    return pieces, np.concatenate([[0], np.cumsum(starts)])[bounds]
+    return pieces, np.searchsorted(np.flatnonzero(new), bounds)
 
 
 class Pieces(dict):
@@ -73,8 +82,8 @@ class Pieces(dict):
         self.model = tokenizer.model
 
     def __missing__(self, piece: str) -> bytes:
-        if piece.isascii() and piece.isprintable() and "'" not in piece and "|" not in piece:
-            ids = [token.id for token in self.model.tokenize(piece)]
+        if CUT.fullmatch(piece):
+            ids = [token.id for token in self.model.tokenize(piece if piece.isascii() else piece.lower().encode().decode("latin-1").translate(VISIBLE))]
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
         self[piece] = found = array("I", ids).tobytes()

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from groupcast.operators import micromodels as mm
 from groupcast.operators.boosting import MODEL_FEATURES, BoostParams
 from groupcast.session import scratch_path
-from groupcast.sources.sinks import read_partitioned, replace_partition
+from groupcast.sources.sinks import drop_partition, read_partitioned, replace_partition
 from groupcast.sources.tables import SCHEMAS, read_table, scan_query
 
 LABEL = mm.LABEL
@@ -35,6 +35,8 @@ THRESHOLD_REGISTRY_SCHEMA = T.StructType(
     ]
 )
 PREDICTION_SCHEMA = SCHEMAS["prediction_log"]
+#: Version of runs started by hand to try something.
+SCRATCH_VERSION = "cli"
 
 
 def features(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,8 +168,11 @@ def scaled_features(spark: SparkSession, folder: str) -> DataFrame:
 def save_models(models: DataFrame, registry: str, version: str, schema: T.StructType) -> DataFrame:
     """Replace one model version in the registry, keep the others; return that version's rows.
 
-    Fails if a partition appears twice within the version.
+    Fails if a partition appears twice within the version.  The scratch version
+    ``cli`` is deleted first, so that a failed run leaves no model of an earlier one.
     """
+    if version == SCRATCH_VERSION:
+        drop_partition(models.sparkSession, registry, "model_version", version)
 
     def unique_partitions(staged: DataFrame) -> None:
         if staged.groupBy(PARTITION).count().filter(F.col("count") > 1).limit(1).count():
@@ -269,9 +274,11 @@ def train_micro_models(
 
 
 def evaluate_models(spark: SparkSession, rows: DataFrame, models: DataFrame, report_table: str) -> DataFrame:
-    """Score held-out rows with their own partition's model; write the JSON report and overall metrics."""
+    """Score held-out rows with their own partition's model; write the metrics, the JSON report and overall metrics."""
     scored = mm.score_rows(rows, models).filter(F.col("prediction").isNotNull())
-    metrics = mm.partition_metrics(scored).persist()
+    computed = mm.partition_metrics(scored)
+    computed.write.mode("overwrite").parquet(report_table + "/metrics")
+    metrics = spark.read.schema(computed.schema).parquet(report_table + "/metrics")
     mm.evaluation_report(metrics).write.mode("overwrite").parquet(report_table + "/partitions")
     mm.global_metrics(metrics).write.mode("overwrite").parquet(report_table + "/overall")
     return metrics

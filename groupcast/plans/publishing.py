@@ -3,15 +3,14 @@
 The published table is partitioned by ``BudgetCase``; publishing a case
 replaces that case only.  Several cases are always forecast from one panel,
 so the feed is scanned once however many cases are run; the rows are written
-once, partitioned by case, and readers then turn to each case's new rows,
-which is marked done in a run log.  A stop between cases leaves every case either
-old or wholly new; a rerun redoes only the cases not yet marked done.
+once, partitioned by case, and take the place of the old ones when all are there.
+Then each case is marked done in a run log.  After a stop, a rerun redoes only the
+cases not yet marked done.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,15 +28,7 @@ from groupcast.plans.renewal import (
 )
 from groupcast.session import scratch_path
 from groupcast.settings import RunSettings
-from groupcast.sources.sinks import (
-    VERSIONS,
-    append_rows,
-    delete_path,
-    path_exists,
-    read_partitioned,
-    replace_partition,
-    switch_version,
-)
+from groupcast.sources.sinks import append_rows, read_partitioned, replace_partition, replace_tags
 from groupcast.sources.tables import SCHEMAS, read_table
 
 PUBLISHED_SCHEMA = SCHEMAS["budget_output"]
@@ -59,20 +50,12 @@ def read_published(spark: SparkSession, table: str) -> DataFrame:
 def publish_cases(rows: DataFrame, table: str, cases: list[int], on_case_done=None) -> None:
     """Replace each listed case of the published table with its rows in ``rows``.
 
-    The rows are computed and written once, and readers then turn to them case
-    by case; a case without rows ends up empty.  ``on_case_done(case)`` runs
-    after each case has been replaced.
+    The rows are computed and written once, and then take the place of the old
+    ones case by case; a case without rows ends up empty.  ``on_case_done(case)``
+    runs for each case after that.
     """
-    spark = rows.sparkSession
-    folder = f"{VERSIONS}/{CASE}-{uuid.uuid4().hex}"
-    path = f"{table.rstrip('/')}/{folder}"
-    try:
-        rows.withColumn("uID", F.col("uID").cast("bigint")).withColumn("case", F.col(CASE)).write.partitionBy("case").parquet(path)
-    except Exception:
-        delete_path(spark, path)
-        raise
+    replace_tags(rows.withColumn("uID", F.col("uID").cast("bigint")), table, CASE, cases)
     for case in cases:
-        switch_version(spark, table, CASE, case, f"{folder}/case={case}" if path_exists(spark, f"{path}/case={case}") else None)
         if on_case_done:
             on_case_done(case)
 

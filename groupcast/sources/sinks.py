@@ -1,34 +1,23 @@
-"""Writing results to Parquet tables that are replaced tag by tag.
+"""Writing results to plain Parquet tables that are replaced tag by tag.
 
 Published forecasts are tagged by ``BudgetCase``, predictions by ``job_id`` and
-the model registry by ``model_version``.  A table may begin as a plain Parquet
-folder partitioned by its tag.  A new version of a tag is written once, to a
-folder of its own under ``_versions``, and then one row in the table's
-``_log`` makes readers turn to it.  A write that fails before that row leaves
-the old rows in place, and other tags are never touched.
-
-Replaced versions stay on disk until the table's owner clears them.  One job at
-a time may write to a table.
+the model registry by ``model_version``; each table is partitioned by its tag.
+A tag's new rows are written beside the old ones, which Spark deletes only
+once every new row is written.  So a write that fails leaves the old rows, other
+tags are never touched, and any reader of Parquet sees the table as it is.
+
+One job at a time may write to a tag.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-VERSIONS = "_versions"
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("number", T.LongType()),
-        T.StructField("column", T.StringType()),
-        T.StructField("tag", T.StringType()),
-        T.StructField("folder", T.StringType()),
-    ]
-)
+from groupcast.session import scratch_path
 
 # Characters Spark escapes in partition directory names, besides control characters.
 _ESCAPED = set('"#%\'*/:=?\\{[]^')
@@ -61,45 +50,49 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-def versions(spark: SparkSession, table: str) -> dict[tuple[str, str], tuple[int, str | None]]:
-    """Of each replaced tag (column, value): the number of the switch and the folder with its rows, None if it has none."""
-    log = table.rstrip("/") + "/_log"
-    if not path_exists(spark, log):
-        return {}
-    latest = spark.read.schema(LOG_SCHEMA).parquet(log).groupBy("column", "tag").agg(F.max(F.struct("number", "folder")).alias("last"))
-    return {(row["column"], row["tag"]): (row["last"]["number"], row["last"]["folder"]) for row in latest.collect()}
-
+def replace_tags(rows: DataFrame, table: str, column: str, values: list) -> None:
+    """Make ``rows`` the whole content of the tags ``column`` = each of ``values``; other tags stay.
 
-def switch_version(spark: SparkSession, table: str, column: str, value, folder: str | None) -> None:
-    """Make readers find the tag's rows in ``folder`` (relative to the table), or none."""
-    number = max((number for number, _ in versions(spark, table).values()), default=0) + 1
-    append_rows(spark.createDataFrame([(number, column, str(value), folder)], LOG_SCHEMA).coalesce(1), table.rstrip("/") + "/_log")
+    ``rows`` hold ``column``, and no other tag.  A tag without rows ends up
+    empty.  Creates the table on first use.
+    """
+    counts = Observation()
+    tag = F.col(column)
+    observed = rows.observe(counts, *(F.count_if(tag == F.lit(value)).alias(f"tag_{at}") for at, value in enumerate(values)))
+    observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(table)
+    for at, value in enumerate(values):
+        if not counts.get[f"tag_{at}"]:
+            drop_partition(rows.sparkSession, table, column, value)
 
 
 def replace_partition(df: DataFrame, table: str, column: str, value, check: Callable[[DataFrame], None] | None = None) -> None:
     """Make ``df`` the whole content of tag ``column = value``; other tags stay.
 
     Creates the table on first use.  ``df`` may or may not carry ``column``.
-    ``check``, if given, is called with the written rows before readers see
-    them; raising there leaves the table unchanged.
+    ``check``, if given, is called with the rows before they are written to the
+    table; raising there leaves it unchanged.
     """
-    spark = df.sparkSession
-    folder = f"{VERSIONS}/{column}-{uuid.uuid4().hex}"
-    path = f"{table.rstrip('/')}/{folder}"
+    rows = df.withColumn(column, F.lit(value))
+    staged = None
+    if check is not None:
+        staged = scratch_path(df.sparkSession, "staged")
+        rows.write.parquet(staged)
+        rows = df.sparkSession.read.schema(rows.schema).parquet(staged)
     try:
-        df.withColumn(column, F.lit(value)).write.parquet(path)
         if check is not None:
-            check(spark.read.parquet(path))
-    except Exception:
-        delete_path(spark, path)
-        raise
-    switch_version(spark, table, column, value, folder)
+            check(rows)
+        replace_tags(rows, table, column, [value])
+    finally:
+        if staged:
+            delete_path(df.sparkSession, staged)
 
 
 def drop_partition(spark: SparkSession, table: str, column: str, value) -> None:
-    """Remove every row of tag ``column = value``; a tag without rows changes nothing."""
-    if path_exists(spark, partition_dir(table, column, value)) or (column, str(value)) in versions(spark, table):
-        switch_version(spark, table, column, value, None)
+    """Delete every row of tag ``column = value`` for good; a tag without rows changes nothing."""
+    folder = partition_dir(table, column, value)
+    if path_exists(spark, folder):
+        kept = spark.read.parquet(folder).schema
+        spark.createDataFrame([], kept).write.mode("overwrite").parquet(folder)
 
 
 def append_rows(df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
@@ -113,11 +106,4 @@ def read_partitioned(spark: SparkSession, table: str, schema: T.StructType) -> D
     """Read a tagged table with its declared schema; empty if it does not exist yet."""
     if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
-    names = [f.name for f in schema.fields]
-    rows = spark.read.schema(schema).parquet(table).select(*names)
-    replaced = versions(spark, table)
-    for column in {column for column, _ in replaced}:
-        tags = [tag for own, tag in replaced if own == column]
-        rows = rows.where(F.col(column).isNull() | ~F.col(column).cast("string").isin(tags))
-    folders = [f"{table.rstrip('/')}/{folder}" for _, folder in replaced.values() if folder]
-    return rows.unionByName(spark.read.schema(schema).parquet(*folders).select(*names)) if folders else rows
+    return spark.read.schema(schema).parquet(table).select(*[field.name for field in schema.fields])

@@ -49,6 +49,40 @@ def test_a_failed_write_keeps_the_old_rows(spark):
     assert [tuple(r) for r in read_partitioned(spark, table, PRED).collect()] == [("a", 1, 0, "")]
 
 
+def test_any_reader_sees_the_table_as_it_is(spark):
+    """Replaced, purged and failed writes, read without this library; the tag has characters that folders may not have."""
+    table = scratch_path(spark, "t")
+
+    def plain():
+        return sorted((row["job_id"], row["PatientId"]) for row in spark.read.parquet(table).collect())
+
+    tag = "a/b: 50% [x]"
+    replace_partition(_preds(spark, [("", 1, 0, ""), ("", 2, 0, "")]), table, "job_id", tag)
+    replace_partition(_preds(spark, [("b", 5, 1, "")]), table, "job_id", "b")
+    replace_partition(_preds(spark, [("", 3, 1, "")]), table, "job_id", tag)
+    assert plain() == [(tag, 3), ("b", 5)]
+    broken = _preds(spark, [("b", 6, 0, "")]).withColumn("PatientId", F.raise_error(F.lit("made to fail")).cast("long"))
+    with pytest.raises(Exception, match="made to fail"):
+        replace_partition(broken, table, "job_id", "b")
+    assert plain() == [(tag, 3), ("b", 5)]
+    drop_partition(spark, table, "job_id", tag)
+    assert plain() == [("b", 5)]
+    replace_partition(_preds(spark, []), table, "job_id", "b")
+    assert plain() == []
+
+
+def test_a_rejected_model_version_leaves_the_registry(spark):
+    registry = scratch_path(spark, "registry")
+    schema = patients.THRESHOLD_REGISTRY_SCHEMA
+    good = spark.createDataFrame([("0", "v", 1, 0.5, "")], schema)
+    for version in ("v", "cli"):
+        patients.save_models(good, registry, version, schema)
+        with pytest.raises(ValueError, match="more than one model"):
+            patients.save_models(good.union(good), registry, version, schema)
+    # The scratch version is deleted before it is trained again.
+    assert [row["model_version"] for row in spark.read.parquet(registry).collect()] == ["v"]
+
+
 def test_missing_table_reads_empty(spark):
     assert read_partitioned(spark, scratch_path(spark, "none"), PRED).count() == 0
 

@@ -5,7 +5,7 @@ forecasts for steps 1..h.  They are written from the published methods:
 
 * ``arima``: automatic ARIMA in the spirit of Hyndman and Khandakar (2008):
   differencing chosen by repeated KPSS tests, then a bounded (p, q) search
-  scored by AICc, each candidate fitted by Hannan-Rissanen regression and
+  scored by AICc on the same residuals, each candidate fitted by Hannan-Rissanen regression and
   conditional least squares; non-stationary or non-invertible candidates are
   skipped, as are orders the series is too short for.
 * ``additive``: a trend-plus-seasonality regression in the spirit of Taylor
@@ -130,7 +130,7 @@ def kpss_statistic(y: np.ndarray) -> float:
     var = e @ e / n
     for lag in range(1, lags + 1):
         var += 2 * (1 - lag / (lags + 1)) * (e[lag:] @ e[:-lag]) / n
-    if var <= 1e-12:
+    if var <= 1e-12 * (y @ y) / n:
         return 0.0
     return float(s @ s / (n * n * var))
 
@@ -215,7 +215,8 @@ class _Arma:
             resid[p:] = ar_part[p:]
         self.resid = resid
         self.w = w
-        used = resid[p:]
+        # All orders are scored on the same last residuals, so that their scores can be compared.
+        used = resid[MAX_P:]
         self.n_eff = len(used)
         sigma2 = used @ used / self.n_eff
         k_total = n_params + 1
@@ -272,7 +273,7 @@ def _select_arima(y: np.ndarray):
                     continue
                 if not np.isfinite(model.aicc):
                     continue
-                if best is None or model.aicc < best[1].aicc - 1e-12:
+                if best is None or model.aicc < best[1].aicc - 1e-8:
                     best = ((p, d, q, constant), model)
     if best is None:
         raise FitFailed("no ARIMA order fits")

@@ -185,16 +185,17 @@ def champion_counts(spark: SparkSession, folder: str, settings: RunSettings | No
     )
 
 
-def forecast_units(series_fits: DataFrame) -> DataFrame:
+def forecast_units(series_fits: DataFrame, extra: list[F.Column] | None = None) -> DataFrame:
     """Published rows of the champion where a series has a finite score, of the trailing mean otherwise.
 
     ``series_fits`` holds every series row of the panel with its ``fits``
     (NULL for series below the gate), so the choice is row-local.
-    ``ModelName`` is the champion's, NULL for the trailing mean.
+    ``ModelName`` is the champion's, NULL for the trailing mean; ``extra``
+    columns of the series rows are kept.
     """
     best = F.col("_best")
     rates = F.when(best.isNotNull(), best["fc"]).otherwise(_trailing_mean_steps())
-    return publish_rows(series_fits.withColumn("_best", champion(F.col("fits"))), rates, [best["model"].alias("ModelName")])
+    return publish_rows(series_fits.withColumn("_best", champion(F.col("fits"))), rates, [best["model"].alias("ModelName"), *(extra or [])])
 
 
 def champion_forecast(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from groupcast.operators import micromodels as mm
 from groupcast.operators.boosting import MODEL_FEATURES, BoostParams
+from groupcast.operators.distributions import largest_distance
 from groupcast.session import scratch_path
 from groupcast.sources.sinks import drop_partition, read_partitioned, replace_partition
 from groupcast.sources.tables import SCHEMAS, read_table, scan_query
@@ -415,3 +416,13 @@ def prediction_job_accuracy(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(~said & (F.col("label") == 0)).alias("true_negatives"),
     )
     return counts.withColumn("accuracy", F.try_divide(F.col("true_positives") + F.col("true_negatives"), F.col("labelled")))
+
+
+def feature_drift(spark: SparkSession, folder: str, partitions: int = 2) -> DataFrame:
+    """Per data partition and model feature: how far undiagnosed patients are from the diagnosed ones that models learn from."""
+    known = diagnoses(spark, folder).where(F.col(LABEL).isin(0, 1)).select("PatientId").distinct().withColumn("known", F.lit(True))
+    rows = mm.assign_partition(features(spark, folder).join(known, "PatientId", "left"), partitions)
+    values = F.array(*(F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("value")) for name in MODEL_FEATURES))
+    found = largest_distance(rows.select(PARTITION, "known", F.inline(values)), [PARTITION, "feature"], "value", "known")
+    names = {"n_first": "known_rows", "n_other": "new_rows", "mean_first": "known_mean", "mean_other": "new_mean", "distance": "drift"}
+    return found.withColumnsRenamed(names)

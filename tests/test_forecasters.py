@@ -47,6 +47,13 @@ def test_additive_recovers_yearly_season():
     assert np.max(np.abs(points - expected)) < 0.02
 
 
+def test_arima_order_does_not_depend_on_the_unit():
+    rng = np.random.default_rng(7)
+    for at in range(60):
+        y = np.cumsum(rng.normal(size=24)) if at % 2 else rng.normal(size=24) + 3
+        assert fc.arima_order(y) == fc.arima_order(1000 * y) == fc.arima_order(y / 1024)
+
+
 def test_arima_recovers_ar1():
     rng = np.random.default_rng(7)
     y = np.zeros(300)

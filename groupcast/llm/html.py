@@ -1,9 +1,10 @@
 """Main text of web pages by the distribution of text over line blocks.
 
-Markup is stripped so that every block element becomes a line.  What menus,
-adverts, scripts and other furniture held leaves empty lines.  Over windows of
-a few lines, the summed text length surges where the main text begins and dives
-where it ends; the text between surge and dive is kept.
+Markup is stripped so that every block element becomes a line; menus, adverts,
+scripts and other furniture go.  Over windows of a few lines, the summed length
+of the text that is no link surges in the main text and dives to nothing where it
+ends.  What stands between two dives is kept if it has a surge.  How high a surge
+must be depends on the page: its densest text always has one.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ from groupcast.session import ship_package
 
 #: Lines in a window.
 WINDOW = 3
-#: Characters that a window needs to begin a text outside the main article.
+#: Characters in a window that make a surge, on pages with as much.
 SURGE = 86
+#: Beside a main article, a text must have this share of the article's highest sum too.
+SHARE = 0.25
 
 #: Elements whose content is never part of a text.
 FURNITURE = frozenset("head script style noscript template svg math nav footer aside form button select textarea iframe object canvas video audio dialog menu".split())
@@ -110,34 +113,42 @@ def text_before(html: str, tags: list[Tag]) -> list[int]:
 
 
 def lines_of(html: str) -> list[tuple[str, int, int]]:
-    """The page's lines: text, number of the outermost article it stands in (0 for none), and how much of it is link text.
+    """The page's lines: text, number of the innermost article it stands in (0 for none), and how much of it is link text.
 
-    Furniture leaves ``WINDOW`` empty lines.  Furniture that is never closed
-    ends where an article begins.
+    A ``main`` element without articles is one itself.  Furniture leaves
+    nothing where it stands within a text, and ``WINDOW`` empty lines where an
+    article begins or ends beside it.  Furniture that is never closed ends
+    where an article begins.
     """
     tags = tags_of(html)
     ends = ends_of(tags)
     before = text_before(html, tags)
     articles = [at for at, tag in enumerate(tags) if tag.opens and tag.name in ARTICLE]
+    stories = [at for at in articles if tags[at].name == "article"]
     lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
-    linked = depth = number = 0
-    in_link = False
+    linked = number = 0
+    inside: list[int] = []
+    in_link = removed = False
 
     def marked(place: int) -> bool:
         """Whether a whole class, id or role names furniture; a wrapper of most of the page's text is none, but comments may outweigh a text."""
         tag = tags[place]
         names = {name for found in NAMED.findall(tag.attributes) for name in "".join(found).lower().replace("_", "-").split()}
-        if tag.name in ("html", "body") or not names & (MARKS | COMMENTS) or tag.name == "header" and depth:
+        if tag.name in ("html", "body") or not names & (MARKS | COMMENTS) or tag.name == "header" and inside:
             return False
         held = before[ends.get(place, (len(tags), False))[0]] - before[place]
         return bool(names & COMMENTS) or 2 * held <= before[-1]
 
     def end_line() -> None:
-        nonlocal linked
+        nonlocal linked, removed
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            lines.append((text, number if depth else 0, min(linked, len(text))))
+            own = inside[-1] if inside else 0
+            if removed and lines and lines[-1][1] != own:
+                lines.extend([("", own, 0)] * WINDOW)
+            lines.append((text, own, min(linked, len(text))))
+            removed = False
         parts.clear()
         linked = 0
 
@@ -155,15 +166,15 @@ def lines_of(html: str) -> list[tuple[str, int, int]]:
         if not tag.name:
             continue
         if tag.opens:
-            if tag.name in FURNITURE or marked(place - 1) or tag.name == "header" and not depth:
+            if tag.name in FURNITURE or marked(place - 1) or tag.name == "header" and not inside:
                 end_line()
-                lines.extend([("", number if depth else 0, 0)] * WINDOW)
+                removed = True
                 end, closed = ends.get(place - 1, (len(tags), False))
                 if closed:
                     at, place = tags[end].end, end + 1
                     continue
                 after = bisect(articles, place - 1)
-                if not depth and after < len(articles):
+                if not inside and after < len(articles):
                     end = min(end, articles[after])
                 at, place = tags[end].start if end < len(tags) else len(html), end
                 continue
@@ -174,38 +185,43 @@ def lines_of(html: str) -> list[tuple[str, int, int]]:
         elif tag.name not in INLINE:
             end_line()
         if tag.name in ARTICLE:
-            number += tag.opens and not depth
-            depth = max(0, depth + tag.opens - tag.closes)
+            if tag.opens:
+                own = bisect(stories, place - 1)
+                holds = tag.name == "main" and own < len(stories) and stories[own] < ends.get(place - 1, (len(tags), False))[0]
+                number += not holds
+                inside.append(0 if holds else number)
+            elif tag.closes and inside:
+                inside.pop()
     rest = html[at:]
     add(rest[: rest.rfind("<")] if re.search(r"<[a-zA-Z/!][^>]*$", rest) else rest)  # a tag may be cut off
     end_line()
     return lines
 
 
-def surges(lines: list[tuple[str, int, int]], least: int, links: bool) -> list[str]:
-    """The lines from each window with ``least`` characters to the next empty window; link text counts with ``links``."""
-    lengths = np.array([len(text) - (0 if links else linked) for text, _, linked in lines] + [0] * WINDOW, np.int64)
-    sums = np.convolve(lengths, np.ones(WINDOW, np.int64))[WINDOW - 1 :]
+def window_sums(lines: list[tuple[str, int, int]], links: bool = False) -> np.ndarray:
+    """Characters in each line and the ``WINDOW`` - 1 after it; link text counts with ``links``."""
+    lengths = np.array([len(text) - (0 if links else linked) for text, _, linked in lines] + [0] * (WINDOW - 1), np.int64)
+    return np.convolve(lengths, np.ones(WINDOW, np.int64), "valid")
+
+
+def surges(lines: list[tuple[str, int, int]], least: float, links: bool) -> list[str]:
+    """The lines between two dives (windows without text) where a window has ``least`` characters."""
     kept: list[str] = []
-    at = 0
-    while at < len(lines):
-        if lengths[at] and sums[at] >= least:
-            while at < len(lines) and sums[at]:
-                if lengths[at]:
-                    kept.append(lines[at][0])
-                at += 1
-        else:
-            at += 1
+    for empty, run in groupby(zip(lines, window_sums(lines, links).tolist()), lambda line: not line[1]):
+        run = list(run)
+        if not empty and max(total for _, total in run) >= least:
+            kept += [text for (text, _, linked), _ in run if len(text) > (0 if links else linked)]
     return kept
 
 
 def main_text(html: str | None) -> str:
     """The main text of a page, one block a line.
 
-    A text begins where a window of ``WINDOW`` lines has ``SURGE`` characters
-    that are not link text.  An article with at least as much text as stands
-    outside all articles is taken for the main one: in the largest such
-    article, any text begins a surge.
+    The largest article with at least as much text as stands outside all
+    articles is taken for the main one, and any text in it makes a surge.
+    Other text needs ``SURGE`` characters in a window and ``SHARE`` of the main
+    article's highest sum, which short notices and comments don't have.  Without
+    a main article, the page's highest sum is a surge however low it is.
     """
     lines = lines_of(html or "")
     sizes: Counter[int] = Counter()
@@ -213,9 +229,11 @@ def main_text(html: str | None) -> str:
         sizes[number] += len(text) - linked
     largest = max((number for number in sizes if number), key=lambda number: sizes[number], default=0)
     main = largest if sizes[largest] >= sizes[0] else 0
+    highest = window_sums([line for line in lines if line[1] == main or not main]).max(initial=0)
+    least = max(SURGE, SHARE * highest) if main else max(1, min(SURGE, highest))
     kept: list[str] = []
     for inside, part in groupby(lines, lambda line: main > 0 and line[1] == main):
-        kept += surges(list(part), 1 if inside else SURGE, inside)
+        kept += surges(list(part), 1 if inside else least, inside)
     return "\n".join(kept)
 
 

@@ -38,6 +38,21 @@ def test_exact_search_equals_brute_force(spark):
     assert exact_search.largest_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_exact_search_keeps_large_vectors(spark):
+    """Scores are exact up to 64 bits; a larger one counts as the largest long or its negative."""
+    rng = np.random.default_rng(5)
+    listed = [[float(x) for x in rng.normal(size=8) * size] for size in rng.choice([1.0, 1e5, 3e6], 200)]
+    table = spark.createDataFrame([*enumerate(listed), (500, [1e30] + [0.0] * 7), (501, [1e300] * 8)], "vec_id long, embedding array<double>")
+    found = {}
+    for row in exact_search.largest_products(table, F.col("vec_id") % 10 == 0, k=8, block=50).orderBy("query_id", "rank").collect():
+        found.setdefault(row["query_id"], []).append((row["vec_id"], row["score"]))
+    whole = {row["vec_id"]: [math.floor(x * 1024) for x in row["embedding"]] for row in table.collect()}
+    for query in (number for number in whole if number % 10 == 0):
+        scores = {number: sum(a * b for a, b in zip(whole[query], vector)) for number, vector in whole.items() if number != query}
+        scores = {number: min(max(score, 1 - 2**63), 2**63 - 1) for number, score in scores.items()}
+        assert found[query] == sorted(scores.items(), key=lambda pair: (-pair[1], pair[0]))[:8]
+
+
 def test_hashed_search_finds_the_neighbours(spark):
     table, matrix = vectors(spark, 600, 1)
     found = hashed_search.nearest(table, F.col("vec_id") % 20 == 0, k=10, page=100).orderBy("query_id", "rank").collect()

@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter
@@ -75,7 +76,13 @@ PAGES = {
     "<div class='content with-sidebar'><p>" + "plain text " * 20 + "</p></div><div class='sidebar'><p>" + "aside " * 20 + "</p></div>": ("plain text " * 20).strip(),
     "<div class='widget'><div><p>" + "plain text " * 20 + "</p></div></div><p>short</p>": ("plain text " * 20).strip() + "\nshort",
     "<article><header class='entry-header'><h1>Title</h1></header><p>Story</p></article><article class='comment'><p>I agree</p></article>": "Title\nStory",
-    "<p>short": "",
+    "<p>short": "short",
+    "<h1>A short title</h1><p>by A. Name</p><p>Monday</p><p>Summary</p><div class=ad>Buy</div><p>" + "long text " * 20 + "</p><div class=ad>Buy</div><p>The end.</p>": "A short title\nby A. Name\nMonday\nSummary\n" + ("long text " * 20).strip() + "\nThe end.",
+    "<p>" + "long text " * 20 + "</p><aside>See also</aside><p>The end.</p>": ("long text " * 20).strip() + "\nThe end.",
+    "<div>Closed today.</div><div>Back on Monday.</div>": "Closed today.\nBack on Monday.",
+    "<div>" + "We keep small files on your device. " * 3 + "</div><article><p>" + "long text " * 60 + "</p></article>": ("long text " * 60).strip(),
+    "<main><article><p>" + "long text " * 60 + "</p></article><article><p>" + "I agree. " * 10 + "</p></article></main>": ("long text " * 60).strip(),
+    "<main><p>Story</p><p>Its end</p></main><div><a>More</a></div>": "Story\nIts end",
     "": "",
     "<!-- <p>no</p> --><nav>never closed <article><p>yes</p></article>": "yes",
 }
@@ -86,6 +93,14 @@ def test_main_text_of_a_page(page):
     assert html.main_text(page) == PAGES[page]
 
 
+def test_text_is_found_without_article_tags(spark):
+    """The sums of text lengths find the same text if nothing marks the article."""
+    pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet")).where("html is not null").collect()
+    for page in pages:
+        plain = re.sub("(</?)article", r"\1div", page["html"])
+        assert "<article" not in plain and html.main_text(plain) == html.main_text(page["html"]) != ""
+
+
 def test_pages_without_html_are_empty(spark):
     found = html.extract_text(rows(spark, [None, "<article>x</article>"]), "text").orderBy("page.doc_id").collect()
     assert [row["text"] for row in found] == ["", "x"]

@@ -218,8 +218,8 @@ class Panel:
 
     # -- history and dense series ------------------------------------------
     @cached_property
-    def _observed(self) -> DataFrame:
-        """Series without NULL keys that have history on the axis, which holds first days of months only."""
+    def placed(self) -> DataFrame:
+        """Every series with its history and its known expirations on the axis, which holds first days of months only."""
 
         def index(m):
             return (F.months_between(m[MONTH], F.col("axis_start")) + 1).cast("int")
@@ -241,14 +241,18 @@ class Panel:
             )
 
         on_axis = F.filter("months", lambda m: F.dayofmonth(m[MONTH]) == 1)
-        rows = self.series.filter(all_not_null(KEY_COLS)).join(F.broadcast(self.bounds), CASE)
+        rows = self.series.join(F.broadcast(self.bounds), CASE)
         return (
             rows.withColumn("observed", F.transform(_history(on_axis), with_rate))
             .withColumn("upcoming", F.filter(F.transform(on_axis, ahead), lambda m: m["step"].between(0, F.col("horizon") - 1)))
-            .filter(F.size("observed") > 0)
             .drop("months")
         )
 
+    @cached_property
+    def _observed(self) -> DataFrame:
+        """Series without NULL keys that have history on the axis."""
+        return self.placed.filter(all_not_null(KEY_COLS) & (F.size("observed") > 0))
+
     @cached_property
     def history(self) -> DataFrame:
         """Observed history months on the axis, for keys without NULLs."""

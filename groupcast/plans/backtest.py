@@ -65,3 +65,24 @@ def rolling_backtest(
         error("forecast_units").alias("forecast_error"),
         error("baseline_units").alias("baseline_error"),
     )
+
+
+def forecast_ranges(
+    spark: SparkSession, folder: str, settings: RunSettings | None = None, cutoffs: tuple[str, ...] = CUTOFFS, models: list[str] = FITTED_MODELS
+) -> DataFrame:
+    """The renewal forecast per P&L group and month with a low and a high value, from what came of it at past cutoffs.
+
+    A past cutoff's ratio of recorded to forecast units, for the same group and
+    the same number of months ahead, counts if units were forecast.
+    """
+    settings = settings or RunSettings()
+    lines = records(spark, folder)
+    ratio = F.when(F.sum("forecast_units") > 0, F.sum("actual_units") / F.sum("forecast_units"))
+    past = past_forecasts(lines, cutoffs, settings, models).groupBy("PnL_Group", "months_ahead", "cutoff").agg(ratio.alias("ratio"))
+    spread = past.groupBy("PnL_Group", "months_ahead").agg(F.min("ratio").alias("least"), F.max("ratio").alias("most"), F.count("ratio").cast("int").alias("cutoffs"))
+    ahead = (F.months_between(MONTH, F.lit(settings.cutoff)) + 1).cast("int").alias("months_ahead")
+    now = forecast_units(fitted_table(Panel(lines, [settings]), models)).groupBy("PnL_Group", MONTH, ahead)
+    now = now.agg(F.sum("expiries").cast("bigint").alias("expiries"), F.sum("Renewal").alias("forecast_units"))
+    ends = [(F.col("forecast_units") * F.col(name)).alias(end) for name, end in (("least", "low_units"), ("most", "high_units"))]
+    # Groups in published rows are never NULL.
+    return now.join(spread, ["PnL_Group", "months_ahead"], "left").select("PnL_Group", MONTH, "expiries", "forecast_units", *ends, F.coalesce("cutoffs", F.lit(0)).alias("cutoffs"))

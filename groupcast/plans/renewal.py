@@ -336,6 +336,36 @@ def lost_series_report(spark: SparkSession, folder: str, settings: RunSettings |
     return lost.select(*KEY_COLS, F.col("uID").cast("int").alias("uID"), reason.alias("reason"))
 
 
+def lost_series_rows(p: Panel) -> DataFrame:
+    """Published rows of the series without a filled history, at the recent rate of the most similar series.
+
+    ``rate_level`` is the narrowest level with recent expirations: the series
+    itself, its line, category or group, or all series.
+    """
+    recent = F.filter("observed", lambda m: (m["t"] > F.col("act_max_t") - F.col("lookback")) & m["tot_renewal_units"].isNotNull())
+
+    def total(name: str) -> F.Column:
+        return F.aggregate(F.transform(recent, lambda m: F.coalesce(m[name], F.lit(0))), F.lit(0).cast("bigint"), lambda sum_, x: sum_ + x)
+
+    rows = p.placed.withColumn("series", F.struct(total("tot_expiration_units").alias("expired"), total("tot_renewal_units").alias("renewed")))
+    levels = {"line": KEY_COLS[:3], "category": KEY_COLS[:2], "group": KEY_COLS[:1], "all": []}
+    lost = rows.filter((any_null(KEY_COLS) | (F.size("observed") == 0)) & (F.size("upcoming") > 0))
+    for level, keys in levels.items():
+        own = [CASE, *keys]
+        totals = rows.groupBy(*own).agg(F.struct(F.sum("series.expired").alias("expired"), F.sum("series.renewed").alias("renewed")).alias(level))
+        totals = totals.select(*(F.col(key).alias(f"_{key}") for key in own), level)
+        same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in own]
+        lost = lost.join(totals, same, "left").drop(*(f"_{key}" for key in own))
+    found = [F.when(F.col(level)["expired"] > 0, F.struct(F.lit(level).alias("level"), (F.col(level)["renewed"] / F.col(level)["expired"]).alias("rate"))) for level in ("series", *levels)]
+    lost = lost.withColumn("_source", F.coalesce(*found))
+    return publish_rows(lost, F.array_repeat(F.col("_source.rate"), F.col("horizon")), [F.col("_source.level").alias("rate_level")])
+
+
+def forecast_lost_series(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:
+    """Units of series with expirations ahead but no usable history, so that a budget covers every expiration."""
+    return lost_series_rows(panel_for(spark, folder, settings)).select(*PUBLISHED_COLS[:12], "rate_level", *PUBLISHED_COLS[12:])
+
+
 def accuracy_by_model(ranking: DataFrame, p: Panel) -> DataFrame:
     """Per model and P&L group: series scored, wins, failed fits and the RMSE distribution."""
     groups = p.series.select(CASE, F.col("uID").cast("int").alias("uID"), "PnL_Group")

@@ -92,7 +92,7 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A shard and a place in it for each document: 40 runs of ids with nearly equal bytes."""
     text = F.col("text")
-    rows = table(spark, folder, "documents").select("doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    rows = table(spark, folder, "documents").select("doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + 16).cast("long").alias("size"), F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"))
     cut = shards.cut_shards(rows, F.col("size"), ["doc_id"], 40)
     return cut.select("row.doc_id", "size", "row.text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

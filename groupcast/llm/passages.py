@@ -72,7 +72,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         F.col(id_column).cast("long").alias("id"),
         F.col(text_column).cast("string").alias("text"),
         F.struct(*others).alias("document"),
-    ).repartition(groups, "part")
+    ).repartition("part")  # a task takes several groups, one after the other
 
     def send(table: pa.Table) -> pa.Table:
         runs = Runs(table["id"], table["text"], width)

@@ -92,12 +92,30 @@ def descend(positive: np.ndarray, unlabelled: np.ndarray, prior: float, rounds:
     return values[:-1], float(values[-1])
 
 
+def appearances(documents: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """In how many of all texts each of the ``wanted`` features (sorted hashes) occurs: ``feature`` and ``other``."""
+    sought = documents.sparkSession.sparkContext.broadcast(wanted)
+
+    def count(batches):
+        counts = np.zeros(len(sought.value), np.int64)
+        for batch in batches:
+            for part in pieces(batch, "text", SLICE):
+                texts, hashes = features(pc.utf8_lower(part.column("text")))
+                inside, at = known(hashes, sought.value)
+                counts += np.bincount(distinct(texts[inside], at)[1], minlength=len(counts))
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(sought.value[found].view(np.int64)), pa.array(counts[found])], ["feature", "other"])
+
+    return documents.mapInArrow(count, "feature long, other long").groupBy("feature").agg(F.sum("other").alias("other"))
+
+
 def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", toxic_column: str = "toxic", most: int = 2000, size: int = 150) -> Classifier:
     """Learn from documents whose id has the label 1 in ``labels``, and from unlabelled text.
 
     About ``most`` toxic documents at most, and twice as many drawn from all
     documents whatever their label, are read, chosen by a hash of their id; the
-    driver holds only which of the ``size`` learned features they have.  The
+    driver holds only their common features.  How often each of these occurs at
+    all is counted in every document.  The
     share of toxic documents among the labelled ones is the class prior.  An id
     that is labelled twice counts as toxic if one label says so.  Without
     toxic examples, the classifier gives every text a score near 0.
@@ -127,15 +145,13 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
                 yield pa.RecordBatch.from_arrays([part.column("toxic"), part.column("unlabelled"), listed], ["toxic", "unlabelled", "features"])
 
     listed = drawn.mapInArrow(extract, "toxic boolean, unlabelled boolean, features array<long>").checkpoint()
-    times = (
-        listed.select("toxic", "unlabelled", F.explode("features").alias("feature"))
-        .groupBy("feature")
-        .agg(F.sum(F.col("toxic").cast("long")).alias("toxic"), F.sum(F.col("unlabelled").cast("long")).alias("other"))
-    )
-    positives, others = listed.agg(F.sum(F.col("toxic").cast("long")), F.sum(F.col("unlabelled").cast("long"))).first()
-    # By the prior, most texts that have a learned feature are toxic; a feature of a few texts says nothing.
-    lift = (F.col("toxic") / max(positives, 1)) / ((F.col("other") + 1) / (others + 1))
-    chosen = times.where((F.col("toxic") >= max(5, positives // 100)) & (prior * lift > 0.5))
+    positives = listed.agg(F.sum(F.col("toxic").cast("long"))).first()[0] or 0
+    # A feature of a few texts says nothing.  The drawn texts bound how many there are.
+    times = listed.where("toxic").select(F.explode("features").alias("feature")).groupBy("feature").agg(F.count(F.lit(1)).alias("toxic")).where(F.col("toxic") >= max(5, positives // 100))
+    others = appearances(documents.select(F.col(text_column).alias("text")), np.sort(times.select("feature").toPandas()["feature"].to_numpy(np.int64).view(np.uint64)))
+    # By the prior, most texts that have a learned feature are toxic.
+    lift = (F.col("toxic") / max(positives, 1)) / ((F.coalesce("other", F.lit(0)) + 1) / (rows + 1))
+    chosen = times.join(others, "feature", "left").where(prior * lift > 0.5)
     chosen = chosen.orderBy(F.desc(F.log(lift) * F.sqrt("toxic")), "feature").limit(size).toPandas()["feature"]
     vocabulary = np.sort(chosen.to_numpy(np.int64).view(np.uint64))
 

@@ -1,12 +1,15 @@
-"""Join of documents whose sets of word n-grams are similar, by MinHash bands of one fixed length.
+"""Join of documents whose sets of word n-grams are similar, by a forest of MinHash signatures.
 
-Every document has several MinHash signatures, and documents that share one of
-them are candidates.  The length of the signatures is the longest at which a
-pair at the threshold is found with the target recall; it follows from the
-settings, not from the data.  All documents with the same signature are tied to
-the smallest of them.  Documents that are tied together, directly or not, are
-compared exactly, all with all, so a pair that shares no signature is still
-found if both are tied to a third.
+Every document has one signature in each of several trees: a few small hash
+values, packed so that sorted signatures form a prefix trie.  Documents that
+share a prefix in some tree are candidates.  The prefix starts at the length
+that finds a pair at the threshold with the target recall.  A sample of the
+documents is then compared exactly with all others, and the prefix is shortened
+until the similar pairs of the sample are found with that recall too.
+
+All documents below the same prefix are tied to the smallest of them.  Documents
+that are tied together, directly or not, are compared exactly, all with all, so
+a pair that shares no prefix is still found if both are tied to a third.
 
 Equal texts are compared once.
 """
@@ -25,6 +28,8 @@ from groupcast.session import checkpoint_root, ship_package
 SLICE = 4 << 20
 #: Columns of a piece of a group's n-gram table.
 COLUMNS = 4096
+#: The sample that sets the prefix: so many documents at most, each of up to so many bytes.
+SAMPLE, SAMPLE_BYTES = 256, 16 << 10
 
 
 def prefix_length(trees: int, longest: int, threshold: float, recall: float) -> int:
@@ -56,11 +61,14 @@ def shingles(texts: pa.Array | pa.ChunkedArray, words: int) -> tuple[np.ndarray,
     return runs, begins
 
 
-def prefixes(runs: np.ndarray, begins: np.ndarray, trees: int, length: int) -> np.ndarray:
-    """Hash of each text's signature prefix in each tree; every text has a run."""
+def signatures(runs: np.ndarray, begins: np.ndarray, trees: int, length: int, bits: int) -> np.ndarray:
+    """Each text's signature in each tree: ``length`` values of ``bits`` bits, the first one highest; every text has a run.
+
+    Equal leading values are equal leading bits, so sorted signatures are a prefix trie.
+    """
     values = (runs >> np.uint64(32)).astype(np.uint32)
-    rng = np.random.default_rng(5)
-    factors, others = rng.integers(0, 1 << 31, (2, trees, length), np.uint32) * np.uint32(2) + np.uint32(1)
+    # One row of factors a value, so that a shorter signature is a prefix of a longer one.
+    factors, others = np.random.default_rng(5).integers(0, 1 << 31, (length, 2, trees), np.uint32).transpose(1, 2, 0) * np.uint32(2) + np.uint32(1)
     found = np.zeros((len(begins) - 1, trees), np.uint64)
     hashed, shifted = np.empty_like(values), np.empty_like(values)
     for tree in range(trees):
@@ -69,10 +77,54 @@ def prefixes(runs: np.ndarray, begins: np.ndarray, trees: int, length: int) -> n
             np.right_shift(hashed, np.uint32(15), out=shifted)
             np.bitwise_xor(hashed, shifted, out=hashed)
             np.multiply(hashed, others[tree, step], out=hashed)
-            found[:, tree] = mix(found[:, tree] + np.minimum.reduceat(hashed, begins[:-1]) + np.uint64(tree << 32))
+            lowest = mix(np.minimum.reduceat(hashed, begins[:-1]).astype(np.uint64))
+            found[:, tree] |= lowest >> np.uint64(64 - bits) << np.uint64(64 - bits * (step + 1))
     return found
 
 
+def shared_prefixes(documents: DataFrame, texts: list[str], words: int, threshold: float, trees: int, length: int, bits: int) -> np.ndarray:
+    """How many similar pairs of a sampled text and another document share a prefix of 0, 1, ... ``length`` values at most.
+
+    Counted is the longest prefix in any tree.  Documents with the same n-grams are no pair, as every prefix finds them.
+    """
+    asked, asked_begins = shingles(pa.array(texts, pa.string()), words)
+    asked_keys = signatures(asked, asked_begins, trees, length, bits)
+    asked_text, asked = distinct(np.repeat(np.arange(len(texts)), np.diff(asked_begins)), asked)
+    asked_sizes = np.bincount(asked_text, minlength=len(texts))
+
+    def compare(batches):
+        counts = np.zeros(length + 1, np.int64)
+        for batch in batches:
+            for part in pieces(batch, "text", SLICE):
+                runs, begins = shingles(part.column("text"), words)
+                text, runs = distinct(np.repeat(np.arange(part.num_rows), np.diff(begins)), runs)
+                common = overlaps((text, runs), (asked_text, asked), part.num_rows, len(texts))
+                either = np.bincount(text, minlength=part.num_rows)[:, None] + asked_sizes - common
+                here, there = np.nonzero((common >= threshold * either - 1e-3) & (common > 0) & (common < either))
+                if len(here):
+                    rows, place = np.unique(here, return_inverse=True)
+                    keys = signatures(*shingles(part.column("text").take(pa.array(rows)), words), trees, length, bits)
+                    # The smallest difference has the longest equal beginning.
+                    apart = (keys[place] ^ asked_keys[there]).min(axis=1)
+                    equal = [apart >> np.uint64(64 - bits * step) == 0 for step in range(1, length + 1)]
+                    counts += np.bincount(np.sum(equal, axis=0), minlength=length + 1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(length + 1)), pa.array(counts)], ["shared", "pairs"])
+
+    found = documents.select("text").mapInArrow(compare, "shared long, pairs long").groupBy("shared").agg(F.sum("pairs")).collect()
+    counts = np.zeros(length + 1, np.int64)
+    for shared, pairs_found in found:
+        counts[shared] = pairs_found
+    return counts
+
+
+def shortened(counts: np.ndarray, recall: float) -> int:
+    """The longest prefix that finds the share ``recall`` of the pairs that ``shared_prefixes`` counted; one value at least."""
+    length = len(counts) - 1
+    while length > 1 and counts[length:].sum() < recall * counts.sum():
+        length -= 1
+    return length
+
+
 def tie(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys with their smallest id, and a link from every other id of a key to that."""
     order = np.lexsort((ids, keys))
@@ -84,13 +136,13 @@ def tie(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
     return keys[new], ids[new], ids[other], lowest[other]
 
 
-def candidate_links(documents: DataFrame, rows: int, words: int, trees: int, length: int) -> DataFrame:
-    """Links ``a``, ``b`` that tie together all of the ``rows`` documents (``id``, ``text``) sharing a signature prefix.
+def candidate_links(documents: DataFrame, rows: int, words: int, trees: int, length: int, bits: int) -> DataFrame:
+    """Links ``a``, ``b`` that tie together all of the ``rows`` documents (``id``, ``text``) sharing a prefix of ``length`` values in a tree.
 
-    Prefixes are tied within a piece of text first, so that a very common one
+    A task sorts one range of one tree's prefixes.  Prefixes are tied within a piece of text first, so that a very common one
     leaves each piece once.
     """
-    ranges = rows * trees // 250_000 + 1
+    ranges = rows // 250_000 + 1
 
     def send(batches):
         for batch in batches:
@@ -99,14 +151,17 @@ def candidate_links(documents: DataFrame, rows: int, words: int, trees: int, len
                 full = np.diff(begins) > 0
                 if not full.any():
                     continue
-                found = prefixes(runs, np.append(begins[:-1][full], begins[-1]), trees, length)
-                ids = np.repeat(part.column("id").to_numpy()[full], trees)
-                keys, lowest, a, b = tie(found.reshape(-1), ids)
-                numbers, cuts = spans(keys, ranges)
-                sent = [(at, pack(keys[low:high]), pack(lowest[low:high])) for at, low, high in zip(numbers, cuts[:-1], cuts[1:])]
+                found = signatures(runs, np.append(begins[:-1][full], begins[-1]), trees, length, bits)
+                ids = part.column("id").to_numpy()[full]
+                sent, links = [], []
+                for tree in range(trees):
+                    keys, lowest, a, b = tie(found[:, tree], ids)
+                    numbers, cuts = spans(keys, ranges)
+                    sent += [(tree * ranges + at, pack(keys[low:high]), pack(lowest[low:high])) for at, low, high in zip(numbers, cuts[:-1], cuts[1:])]
+                    links.append(np.stack([a, b]))
                 # Links that are found already go along with any range.
-                a, b = np.unique(np.stack([a, b]), axis=1)
-                sent.append((int(ids[0]) % ranges, None, pack(np.concatenate([a, b]))))
+                a, b = np.unique(np.concatenate(links, axis=1), axis=1)
+                sent.append((int(ids[0]) % (trees * ranges), None, pack(np.concatenate([a, b]))))
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*sent), (pa.int32(), pa.binary(), pa.binary()))], ["span", "keys", "ids"])
 
     def meet(table: pa.Table) -> pa.Table:
@@ -225,7 +280,13 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     digests = worded.select("id", F.unhex(F.md5("text")).alias("digest")).checkpoint()
     texts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
 
-    tied = components(candidate_links(worded, digests.count(), words, trees, prefix_length(trees, longest, threshold, recall)))
+    length = prefix_length(trees, longest, threshold, recall)
+    bits = 64 // length
+    sampled = [row["first"] for row in texts.orderBy("digest").limit(SAMPLE).collect()]
+    sample = worded.where(F.col("id").isin(sampled) & (F.octet_length("text") <= SAMPLE_BYTES)).dropDuplicates(["id"]).collect()
+    if sample:
+        length = shortened(shared_prefixes(worded, [row["text"] for row in sample], words, threshold, trees, length, bits), recall)
+    tied = components(candidate_links(worded, digests.count(), words, trees, length, bits))
     members = texts.join(tied, F.col("first") == F.col("node")).select("first", "copies", F.col("root").alias("group")).checkpoint()
     # Groups of a few texts share a task; a large group is cut into blocks, and every pair of blocks is a task.
     sizes = members.groupBy("group").count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / block))

@@ -10,6 +10,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -172,6 +174,25 @@ def test_empty_tables(spark):
     assert html.extract_text(none, "text").count() == 0
 
 
+def test_signatures_share_prefixes_as_often_as_the_texts_are_similar(spark):
+    words = [f"w{number}" for number in range(400)]
+    other = [*words[:360], *(f"v{number}" for number in range(40))]
+    texts = [" ".join(words), " ".join(other)]
+    runs, begins = near_duplicates.shingles(pa.array(texts), 5)
+    long, short = (near_duplicates.signatures(runs, begins, 2000, length, 8) for length in (8, 3))
+    assert (long >> np.uint64(40) == short >> np.uint64(40)).all()
+    similarity = 356 / (396 + 40)
+    for length in (1, 3, 8):
+        shared = np.mean(long[0] >> np.uint64(64 - 8 * length) == long[1] >> np.uint64(64 - 8 * length))
+        assert abs(shared - similarity**length) < 0.05
+    counts = near_duplicates.shared_prefixes(rows(spark, [*texts, texts[0], None, "a"]), texts[:1], 5, 0.8, 48, 8, 8)
+    assert counts.sum() == 1 and counts[8] == 1
+
+
 def test_prefix_is_shortened_to_the_recall():
+    assert near_duplicates.shortened(np.array([0, 0, 1, 9, 90]), 0.99) == 3
+    assert near_duplicates.shortened(np.array([0, 0, 1, 9, 90]), 0.9) == 4
+    assert near_duplicates.shortened(np.array([5, 0, 0, 0, 0]), 0.9) == 1
+    assert near_duplicates.shortened(np.zeros(9, int), 0.9995) == 8
     assert near_duplicates.prefix_length(48, 12, 0.8, 0.9995) == 8
     assert near_duplicates.prefix_length(1, 12, 0.8, 0.999) == 1

@@ -91,18 +91,25 @@ def shared_prefixes(documents: DataFrame, texts: list[str], words: int, threshol
     asked_keys = signatures(asked, asked_begins, trees, length, bits)
     asked_text, asked = distinct(np.repeat(np.arange(len(texts)), np.diff(asked_begins)), asked)
     asked_sizes = np.bincount(asked_text, minlength=len(texts))
+    known = np.unique(asked)
 
     def compare(batches):
         counts = np.zeros(length + 1, np.int64)
         for batch in batches:
             for part in pieces(batch, "text", SLICE):
                 runs, begins = shingles(part.column("text"), words)
-                text, runs = distinct(np.repeat(np.arange(part.num_rows), np.diff(begins)), runs)
-                common = overlaps((text, runs), (asked_text, asked), part.num_rows, len(texts))
-                either = np.bincount(text, minlength=part.num_rows)[:, None] + asked_sizes - common
+                text = np.repeat(np.arange(part.num_rows), np.diff(begins))
+                met = (np.bincount(text[np.isin(runs, known)], minlength=part.num_rows) > 0)[text]
+                text, runs = distinct(text[met], runs[met])
+                # A similar document shares at least the part ``threshold`` of its own n-grams.
+                sizes, asked_for = np.bincount(text, minlength=part.num_rows), np.isin(runs, known)
+                near = np.flatnonzero((sizes > 0) & (np.bincount(text[asked_for], minlength=part.num_rows) >= threshold * sizes - 1e-3))
+                asked_for &= np.isin(text, near)
+                common = overlaps((np.searchsorted(near, text[asked_for]), runs[asked_for]), (asked_text, asked), len(near), len(texts))
+                either = sizes[near][:, None] + asked_sizes - common
                 here, there = np.nonzero((common >= threshold * either - 1e-3) & (common > 0) & (common < either))
                 if len(here):
-                    rows, place = np.unique(here, return_inverse=True)
+                    rows, place = np.unique(near[here], return_inverse=True)
                     keys = signatures(*shingles(part.column("text").take(pa.array(rows)), words), trees, length, bits)
                     # The smallest difference has the longest equal beginning.
                     apart = (keys[place] ^ asked_keys[there]).min(axis=1)

@@ -195,7 +195,10 @@ def forecast_units(series_fits: DataFrame, extra: list[F.Column] | None = None)
     """
     best = F.col("_best")
     rates = F.when(best.isNotNull(), best["fc"]).otherwise(_trailing_mean_steps())
-    return publish_rows(series_fits.withColumn("_best", champion(F.col("fits"))), rates, [best["model"].alias("ModelName"), *(extra or [])])
+    # A generated column: a filter on ModelName reads it, where a projected one would be computed again, with
+    # the series below it, for every place that names it.
+    chosen = series_fits.select("*", F.explode(F.array(champion(F.col("fits")))).alias("_best"))
+    return publish_rows(chosen, rates, [best["model"].alias("ModelName"), *(extra or [])])
 
 
 def champion_forecast(spark: SparkSession, folder: str, settings: RunSettings | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
+
 from groupcast.operators.panel import Panel
 from groupcast.plans import feed, renewal
 from groupcast.plans.renewal import forecast_rows
@@ -54,3 +56,10 @@ def test_eligible_lines_are_a_pushed_down_filter(spark):
     plan = _plan(renewal.eligible_records(spark, data_dir("sf0.001")))
     assert "Exchange" not in plan
     assert "EqualTo(IsPrimaryProduct,1)" in plan and "Not(EqualTo(Customer_Type,Not Evaluated))" in plan
+
+
+@pytest.mark.parametrize("job", [renewal.champion_forecast])
+def test_choosing_rows_by_forecaster_does_not_compute_the_fits_again(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.001")))
+    assert "array_min" in plan
+    assert not [line for line in plan.splitlines() if "ondition" in line.split(":")[0] and "array_min" in line]

@@ -43,8 +43,10 @@ RUN_LOG_SCHEMA = T.StructType(
 
 
 def read_published(spark: SparkSession, table: str) -> DataFrame:
-    """The published table, with ``uID`` as int."""
-    return read_partitioned(spark, table, PUBLISHED_SCHEMA).withColumn("uID", F.col("uID").cast("int")).select(*PUBLISHED_COLS)
+    """The published table, with ``uID`` as int, or as long where kept cases have series numbers that need it."""
+    rows = read_partitioned(spark, table, PUBLISHED_SCHEMA).select(*PUBLISHED_COLS)
+    beyond_int = (F.col("uID") > 2**31 - 1) | (F.col("uID") < -(2**31))
+    return rows.withColumn("uID", F.col("uID").cast("int")) if rows.where(beyond_int).isEmpty() else rows
 
 
 def publish_cases(rows: DataFrame, table: str, cases: list[int], on_case_done=None) -> None:

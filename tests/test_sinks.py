@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from groupcast.plans import patients
-from groupcast.plans.publishing import current_requests, publish_cases, read_published, resume_runs
+from groupcast.plans.publishing import current_requests, publish_cases, publish_forecast, read_published, resume_runs
 from groupcast.session import scratch_path
+from groupcast.settings import RunSettings
 from groupcast.sources.sinks import drop_partition, read_partitioned, replace_partition
 from groupcast.sources.tables import SCHEMAS, read_table
+from tests.builders import feed_rows, month
 from tests.conftest import data_dir
 
 PRED = SCHEMAS["prediction_log"]
@@ -163,3 +165,13 @@ def test_resume_runs_only_unfinished_cases_and_is_idempotent(spark):
     assert {r[0] for r in first.filter(F.col("BudgetCase") == 2024040).select("RunDate").distinct().collect()} == {ts}
     again = resume_runs(records, runs, table, run_log, run_ts=dt.datetime(2030, 1, 1))
     assert sorted(map(tuple, again.collect()), key=str) == first_rows
+
+
+def test_kept_cases_may_have_series_numbers_beyond_an_int(spark):
+    table = scratch_path(spark, "published")
+    large = 3_000_000_000
+    rows = read_table(spark, data_dir("sf0.001"), "budget_output").where("BudgetCase = 2024010").limit(2)
+    rows.withColumn("uID", F.lit(large)).write.partitionBy("BudgetCase").parquet(table)
+    records = feed_rows(spark, [{"month": month(2023, m), "exp": 10, "ren": 5} for m in range(1, 13)] + [{"month": month(2024, 4), "exp": 8}])
+    published = publish_forecast(records, table, [RunSettings()])
+    assert sorted(tuple(r) for r in published.select("BudgetCase", "uID").collect()) == [(2024010, large), (2024010, large), (2024040, 1)]

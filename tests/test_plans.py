@@ -58,7 +58,7 @@ def test_eligible_lines_are_a_pushed_down_filter(spark):
     assert "EqualTo(IsPrimaryProduct,1)" in plan and "Not(EqualTo(Customer_Type,Not Evaluated))" in plan
 
 
-@pytest.mark.parametrize("job", [renewal.champion_forecast])
+@pytest.mark.parametrize("job", [renewal.champion_forecast, renewal.fallback_forecast])
 def test_choosing_rows_by_forecaster_does_not_compute_the_fits_again(spark, job):
     plan = _plan(job(spark, data_dir("sf0.001")))
     assert "array_min" in plan

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 
 from groupcast.operators import boosting as B
@@ -51,3 +53,19 @@ def test_constant_label_predicts_that_class():
 def test_scaling_with_zero_range_divides_by_one():
     X = np.array([[3.0, 1.0], [3.0, 2.0]])
     assert np.array_equal(B.scale(X, np.array([3.0, 1.0]), np.array([3.0, 2.0])), np.array([[0.0, 0.0], [0.0, 1.0]]))
+
+
+def test_memory_stays_a_small_multiple_of_the_rows():
+    X, y = _data(100_000, seed=4)
+    lo, hi = np.nanmin(X, 0), np.nanmax(X, 0)
+
+    def peak(work):
+        tracemalloc.start()
+        try:
+            return work(), tracemalloc.get_traced_memory()[1] / X.nbytes
+        finally:
+            tracemalloc.stop()
+
+    model, fitting = peak(lambda: B.fit(X, y, lo, hi, B.BoostParams(rounds=2)))
+    _, scoring = peak(lambda: model.margin(X))
+    assert fitting < 3.5 and scoring < 2.5

@@ -14,6 +14,7 @@ from groupcast.plans import feed, patients
 from groupcast.session import scratch_path
 from groupcast.settings import KEY_COLS, MONTH, RunSettings
 from groupcast.sources.tables import SCHEMAS, SchemaMismatch, check_schema, read_table
+from tests.builders import feed_rows, month
 from tests.conftest import data_dir
 
 
@@ -138,3 +139,10 @@ def test_compare_cases_sums_repeats_and_keeps_one_sided_keys(spark):
     df = spark.createDataFrame(rows, SCHEMAS["budget_output"])
     got = {r["PnL_Line"]: (r["renewal_a"], r["renewal_b"], r["expiries_a"], r["expiries_b"], r["delta"]) for r in compare_cases(df, 1, 2).collect()}
     assert got == {"A": (10.0, 8.0, 20, 16, -2.0), "B": (None, 3.0, None, 6, 3.0)}
+
+
+def test_more_feed_lines_are_dealt_to_more_tasks(spark):
+    lines = feed_rows(spark, [{"month": month(2024, 1), "record_id": i % 300, "exp": 1} for i in range(400)])
+    found = feed.distinct_lines(lines, rows_per_task=10)
+    assert found.rdd.getNumPartitions() == 40
+    assert found.count() == found.select("record_id").distinct().count() == 300

@@ -132,3 +132,16 @@ def test_series_that_cannot_be_fitted_has_only_an_empty_score(spark):
     assert [(r["kind"], r["t"], r["value"]) for r in rows if r["uID"] == 2] == [("RMSE", None, None)]
     assert len([r for r in rows if r["uID"] == 1]) == 13
     assert {r["PnL_Line"] for r in forecast_rows(panel, fitted=True).collect()} == {"A", "B"}
+
+
+def test_orders_share_their_regressions(monkeypatch):
+    """Two long autoregressions serve all orders, and series of one length share the additive model's weights."""
+    y = np.random.default_rng(3).random(40)
+    fc.additive(y[::-1], 12)
+    solved, solve = [], np.linalg.lstsq
+    monkeypatch.setattr(np.linalg, "lstsq", lambda *args, **named: solved.append(1) or solve(*args, **named))
+    fc.arima(y, 12)
+    assert 0 < len(solved) <= 2 + 9
+    solved.clear()
+    fc.additive(y, 12)
+    assert not solved

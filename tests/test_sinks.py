@@ -13,7 +13,7 @@ from groupcast.session import scratch_path
 from groupcast.settings import RunSettings
 from groupcast.sources.sinks import drop_partition, read_partitioned, replace_partition
 from groupcast.sources.tables import SCHEMAS, read_table
-from tests.builders import feed_rows, month
+from tests.builders import BASE_KEYS, feed_rows, month
 from tests.conftest import data_dir
 
 PRED = SCHEMAS["prediction_log"]
@@ -175,3 +175,17 @@ def test_kept_cases_may_have_series_numbers_beyond_an_int(spark):
     records = feed_rows(spark, [{"month": month(2023, m), "exp": 10, "ren": 5} for m in range(1, 13)] + [{"month": month(2024, 4), "exp": 8}])
     published = publish_forecast(records, table, [RunSettings()])
     assert sorted(tuple(r) for r in published.select("BudgetCase", "uID").collect()) == [(2024010, large), (2024010, large), (2024040, 1)]
+
+
+def test_resumed_runs_keep_done_cases_with_series_numbers_beyond_an_int(spark):
+    table, run_log = scratch_path(spark, "published"), scratch_path(spark, "run-log")
+    large, asked = 3_000_000_000, dt.datetime(2024, 4, 4)
+    done = dict(BASE_KEYS, Renewal_Month=month(2024, 1), uID=large, isPrimaryProduct=1, isFreeRevenue=0)
+    done |= dict(Renewal_rate=0.5, expiries=8, Renewal=4.0, BudgetCase=2024010, RunDate=asked)
+    schema = SCHEMAS["budget_output"]
+    spark.createDataFrame([tuple(done[name] for name in schema.names)], schema).write.partitionBy("BudgetCase").parquet(table)
+    requests = [(1, 2024010, dt.date(2024, 1, 1), 12, 3, asked, "done"), (2, 2024040, dt.date(2024, 4, 1), 12, 3, asked, "pending")]
+    runs = spark.createDataFrame(requests, SCHEMAS["forecast_runs"])
+    records = feed_rows(spark, [{"month": month(2023, m), "exp": 10, "ren": 5} for m in range(1, 13)] + [{"month": month(2024, 4), "exp": 8}])
+    published = resume_runs(records, runs, table, run_log)
+    assert sorted(tuple(r) for r in published.select("BudgetCase", "uID").collect()) == [(2024010, large), (2024040, 1)]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from groupcast.operators import forecasters as fc
-from groupcast.operators.fitting import fit_one
+from groupcast.operators.fitting import fit_one, fit_together
 from groupcast.operators.panel import Panel
 from groupcast.plans.renewal import forecast_rows, single_model_fits
 from groupcast.settings import RunSettings
@@ -145,3 +145,40 @@ def test_orders_share_their_regressions(monkeypatch):
     solved.clear()
     fc.additive(y, 12)
     assert not solved
+
+
+def _made_up_series(n: int) -> np.ndarray:
+    """Made-up rates of ``n`` months: noise, random walks, gaps, constants, straight lines, a last change and a rate too large for ARIMA."""
+    rng = np.random.default_rng(n)
+    ys = np.clip(rng.normal(0.6, 0.25, (40, n)), 0, None)
+    ys[:8] = np.abs(np.cumsum(rng.normal(0, 0.1, (8, n)), axis=1) + 1)
+    ys[8:12, : n // 3] = 0.0
+    ys[12:16] *= rng.random((4, n)) > 0.5
+    ys[16], ys[17], ys[18] = 0.5, 0.0, np.linspace(0.1, 0.9, n)
+    ys[19, :-1], ys[20, 0] = 0.25, 12000.0
+    return ys
+
+
+@pytest.mark.parametrize("model", MODELS)
+@pytest.mark.parametrize("n", [3, 4, 6, 10, 13, 24, 51])
+def test_series_fitted_together_get_the_fits_they_get_alone(model, n):
+    ys = _made_up_series(n)
+    with np.errstate(all="ignore"):
+        together = fit_together(model, ys, 3, 12)
+        alone = [fit_one(model, y, 3, 12) for y in ys]
+        assert fit_together(model, ys[::-1], 3, 12) == together[::-1]
+    for (rmse, status, points), (own_rmse, own_status, own_points) in zip(together, alone):
+        assert status == own_status
+        if status == "ok":
+            assert [rmse, *points] == pytest.approx([own_rmse, *own_points], rel=1e-9, abs=1e-11)
+        else:
+            assert rmse is None and points is None
+
+
+def test_most_series_are_fitted_together(monkeypatch):
+    """One call for each order serves all series, so few of them are regressed on their own."""
+    solved, solve = [], np.linalg.lstsq
+    monkeypatch.setattr(np.linalg, "lstsq", lambda *args, **named: solved.append(1) or solve(*args, **named))
+    fits = fit_together("ARIMA", np.random.default_rng(5).random((200, 40)), 3, 12)
+    assert all(status == "ok" for _, status, _ in fits)
+    assert len(solved) < 200

@@ -28,15 +28,15 @@ def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def _predict(model: str, window: Column, m: Column, steps: Column) -> Column:
-    """Predictions for steps 1..``steps`` from a fitted window of length ``m``."""
-    last = F.element_at(window, m)
+def _predict(model: str, ys: Column, m: Column, steps: Column) -> Column:
+    """Predictions for steps 1..``steps`` from a window of the first ``m`` values."""
+    last = F.element_at(ys, m)
     if model == "last":
         return F.array_repeat(last, steps)
     if model == "mean":
-        return F.array_repeat(_sum(window) / m, steps)
+        return F.array_repeat(_sum(F.slice(ys, F.lit(1), m)) / m, steps)
     if model == "drift":
-        first = F.element_at(window, 1)
+        first = F.element_at(ys, 1)
         return F.when(
             m > 1,
             F.transform(F.sequence(F.lit(1), steps), lambda h: last + h * (last - first) / (m - 1)),
@@ -55,18 +55,20 @@ def standin_fit(model: str, ys: Column, valid: Column, horizon: Column) -> Colum
     n = F.size(ys)
     m = n - valid
     can_score = (m >= 1) & (valid >= 1)
-    fit_window = F.slice(ys, F.lit(1), F.greatest(m, F.lit(1)))
-    holdout = F.slice(ys, F.greatest(m + 1, F.lit(1)), F.greatest(valid, F.lit(1)))
-    preds = _predict(model, fit_window, m, valid)
-    score = F.when(can_score & preds.isNotNull(), rmse(holdout, preds))
+    score = F.when(can_score, rmse(F.slice(ys, m + 1, valid), _predict(model, ys, m, valid)))
     forecast = _predict(model, ys, n, horizon)
-    ok = score.isNotNull() & forecast.isNotNull()
-    return F.struct(
-        F.lit(model).alias("model"),
-        F.when(ok, score).cast("double").alias("rmse"),
-        F.when(ok, F.lit("ok")).otherwise(F.lit("failed: window too short")).alias("status"),
-        F.when(ok, forecast).cast("array<double>").alias("fc"),
-    )
+
+    def fit(found: Column) -> Column:
+        ok = found["score"].isNotNull() & found["forecast"].isNotNull()
+        return F.struct(
+            F.lit(model).alias("model"),
+            F.when(ok, found["score"]).cast("double").alias("rmse"),
+            F.when(ok, F.lit("ok")).otherwise(F.lit("failed: window too short")).alias("status"),
+            F.when(ok, found["forecast"]).cast("array<double>").alias("fc"),
+        )
+
+    # A lambda's argument is computed once, where a column named several times is computed each time.
+    return F.transform(F.array(F.struct(score.alias("score"), forecast.alias("forecast"))), fit)[0]
 
 
 def standin_fits(ys: Column, valid: Column, horizon: Column, models: list[str] = STANDIN_MODELS) -> Column:

@@ -10,7 +10,7 @@ import pytest
 from groupcast.operators.panel import Panel
 from groupcast.plans import feed, renewal
 from groupcast.plans.renewal import forecast_rows
-from groupcast.settings import RunSettings
+from groupcast.settings import STANDIN_MODELS, RunSettings
 from groupcast.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -63,3 +63,10 @@ def test_choosing_rows_by_forecaster_does_not_compute_the_fits_again(spark, job)
     plan = _plan(job(spark, data_dir("sf0.001")))
     assert "array_min" in plan
     assert not [line for line in plan.splitlines() if "ondition" in line.split(":")[0] and "array_min" in line]
+
+
+def test_forecast_computes_rates_and_scores_of_a_series_once(spark):
+    panel = Panel(read_table(spark, data_dir("sf0.001"), "renewal_records"), [RunSettings()])
+    plan = _plan(forecast_rows(panel, fitted=False))
+    assert plan.lower().count("sqrt(") == len(STANDIN_MODELS)
+    assert not [line for line in plan.splitlines() if "ondition" in line.split(":")[0] and "renewal_rate" in line]
